@@ -1,0 +1,70 @@
+"""Idempotent per-micro-batch outputs for ``foreachBatch``.
+
+Each output of micro-batch N goes to its own folder ``<root>/batch_id=N``. A folder counts
+only once its write job has committed (``_SUCCESS``), and a committed folder is never
+rewritten: when Spark replays batch N after a failure, the outputs it already committed are
+skipped and any half-written one is overwritten. Since a replayed batch holds the same input
+(its offsets are in the checkpoint), every message is counted exactly once, and readers only
+ever see whole micro-batches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from tremorlake.sources import fs
+
+BATCH_PREFIX = "batch_id="
+
+
+def batch_folder(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/{BATCH_PREFIX}{batch_id}"
+
+
+class BatchFolderWriter:
+    """A ``foreachBatch`` function writing named outputs of each micro-batch to folders.
+
+    ``outputs`` maps an output root to a function from the micro-batch to what is stored.
+    """
+
+    def __init__(self, outputs: dict[str, Callable[[DataFrame], DataFrame]]):
+        self.outputs = outputs
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        pending = [(root, make) for root, make in self.outputs.items()
+                   if not fs.is_committed(spark, batch_folder(root, batch_id))]
+        if not pending:
+            return
+        batch.persist()
+        try:
+            for root, make in pending:
+                make(batch).write.mode("overwrite").parquet(batch_folder(root, batch_id))
+        finally:
+            batch.unpersist()
+
+
+def committed_batches(spark: SparkSession, root: str) -> list[int]:
+    ids = []
+    for name in fs.list_dirs(spark, root):
+        if name.startswith(BATCH_PREFIX):
+            suffix = name[len(BATCH_PREFIX):]
+            if suffix.lstrip("-").isdigit() and fs.is_committed(spark, f"{root}/{name}"):
+                ids.append(int(suffix))
+    return sorted(ids)
+
+
+def read_batches(spark: SparkSession, root: str, schema: T.StructType,
+                 after: int | None = None) -> tuple[DataFrame, int | None]:
+    """Rows of the committed batch folders (only those after ``after``).
+
+    Returns the rows and the highest batch id they cover. The folder list is fixed when the
+    call is made, so a batch committing later is not half-seen.
+    """
+    ids = [i for i in committed_batches(spark, root) if after is None or i > after]
+    if not ids:
+        return spark.createDataFrame([], schema), None
+    return spark.read.schema(schema).parquet(*[batch_folder(root, i) for i in ids]), ids[-1]

@@ -1,0 +1,95 @@
+"""The live counter table: running event and strong-event counts per region_year.
+
+Layout under the table folder:
+
+* ``deltas/batch_id=N`` - the counts each micro-batch added, written idempotently;
+* ``base/through=M`` - a snapshot of the totals through batch M (``through=-1`` holds counters
+  loaded from elsewhere before the stream started, such as a key-value store export);
+* ``rejects/batch_id=N`` - the records each micro-batch skipped;
+* ``_checkpoint`` - the stream's checkpoint, kept with the table it belongs to, because a new
+  checkpoint would number batches from 0 again.
+
+A reader adds the newest committed base and the committed deltas after it, so the totals it
+sees are those as of some completed micro-batch. Compaction folds the deltas into a new base
+and keeps the number of folders a reader must open bounded.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tremorlake.operators.counters import add_counters
+from tremorlake.schemas import COUNTER_COLUMNS, COUNTER_SCHEMA
+from tremorlake.sources import fs
+from tremorlake.streaming.batches import read_batches
+
+THROUGH_PREFIX = "through="
+SEED = -1
+
+
+def deltas_root(table: str) -> str:
+    return f"{table.rstrip('/')}/deltas"
+
+
+def rejects_root(table: str) -> str:
+    return f"{table.rstrip('/')}/rejects"
+
+
+def checkpoint_path(table: str) -> str:
+    return f"{table.rstrip('/')}/_checkpoint"
+
+
+def _base_root(table: str) -> str:
+    return f"{table.rstrip('/')}/base"
+
+
+def _base_folder(table: str, through: int) -> str:
+    return f"{_base_root(table)}/{THROUGH_PREFIX}{through}"
+
+
+def latest_base(spark: SparkSession, table: str) -> int | None:
+    covered = []
+    for name in fs.list_dirs(spark, _base_root(table)):
+        if name.startswith(THROUGH_PREFIX) and fs.is_committed(spark, f"{_base_root(table)}/{name}"):
+            covered.append(int(name[len(THROUGH_PREFIX):]))
+    return max(covered) if covered else None
+
+
+def seed_counters(table: str, counters: DataFrame) -> None:
+    """Load existing counters as the table's starting totals, before any batch has run."""
+    spark = counters.sparkSession
+    if latest_base(spark, table) is not None:
+        raise ValueError(f"counter table {table} already has a base; seed only a new table")
+    counters.select(*COUNTER_COLUMNS).write.mode("errorifexists").parquet(_base_folder(table, SEED))
+
+
+def read_counters(spark: SparkSession, table: str) -> DataFrame:
+    """The current totals: the newest base plus every committed delta after it."""
+    through = latest_base(spark, table)
+    parts = []
+    if through is not None:
+        parts.append(spark.read.schema(COUNTER_SCHEMA).parquet(_base_folder(table, through)))
+    deltas, _ = read_batches(spark, deltas_root(table), COUNTER_SCHEMA, after=through)
+    parts.append(deltas.select(*COUNTER_COLUMNS))
+    return add_counters(*parts)
+
+
+def compact_counters(spark: SparkSession, table: str) -> int | None:
+    """Fold the committed deltas into a new base snapshot; returns the batch it runs through.
+
+    Older bases and deltas stay in place; readers simply stop opening them.
+    """
+    through = latest_base(spark, table)
+    deltas, last = read_batches(spark, deltas_root(table), COUNTER_SCHEMA, after=through)
+    if last is None:
+        return through
+    parts = [deltas.select(*COUNTER_COLUMNS)]
+    if through is not None:
+        parts.insert(0, spark.read.schema(COUNTER_SCHEMA).parquet(_base_folder(table, through)))
+    add_counters(*parts).write.mode("errorifexists").parquet(_base_folder(table, last))
+    return last
+
+
+def read_rejects(spark: SparkSession, table: str, schema) -> DataFrame:
+    rows, _ = read_batches(spark, rejects_root(table), schema)
+    return rows
