@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 # Leading white space skipped before a number: the ASCII spaces and controls, every Unicode
 # space separator, the line and paragraph separators, and the byte-order mark U+FEFF.
-_LEADING_WS = r"^[\s\p{Zs}\x{2028}\x{2029}\x{FEFF}]*"
+_LEADING_WS = r"^[\s\x0B\p{Zs}\x{2028}\x{2029}\x{FEFF}]*"
 
 INTEGER_PREFIX = _LEADING_WS + r"([+-]?[0-9]+)"
 DECIMAL_PREFIX = _LEADING_WS + r"([+-]?(?:[0-9]+(?:\.[0-9]+)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)"
