@@ -12,12 +12,12 @@ from tremorlake.functions.numbers import leading_decimal, leading_integer
 from tremorlake.functions.cells import (
     bytes_to_double, bytes_to_long, double_to_bytes, long_to_bytes, text_to_bytes, bytes_to_text,
 )
-from tremorlake.functions.events_json import decode_event, encode_event
+from tremorlake.functions.events_json import decode_event, encode_event, event_from_parsed, parse_event
 from tremorlake.functions.display import to_fixed
 
 __all__ = [
     "cast_magnitude", "derive_region", "derive_year", "is_four_digit_year",
     "composite_key", "key_region", "key_year", "leading_decimal", "leading_integer",
     "bytes_to_double", "bytes_to_long", "double_to_bytes", "long_to_bytes", "text_to_bytes",
-    "bytes_to_text", "decode_event", "encode_event", "to_fixed",
+    "bytes_to_text", "decode_event", "encode_event", "event_from_parsed", "parse_event", "to_fixed",
 ]

@@ -28,10 +28,6 @@ def encode_event(region: Column, year: Column, magnitude: Column) -> Column:
                               magnitude.cast("double").alias("magnitude")))
 
 
-def _equals(name: str):
-    return lambda key: key == F.lit(name)
-
-
 def _json_type(member: Column) -> Column:
     return F.call_function("schema_of_variant", member)
 
@@ -40,20 +36,31 @@ def _variant_as(member: Column, type_name: str) -> Column:
     return F.call_function("try_variant_get", member, F.lit("$"), F.lit(type_name))
 
 
-def decode_event(value: Column) -> Column:
-    """Parse message text into ``struct<region string, year int, magnitude double>``.
+def parse_event(value: Column) -> Column:
+    """First step of decoding: the three members as variants, and the object's member names.
 
-    A member is kept only with the right JSON type: region a string, year an integer literal
-    within signed 32 bits, magnitude a number finite as a double.
+    Kept as its own column so the text is parsed once per message; ``event_from_parsed``
+    then reads every field from it.
     """
     members = F.from_json(value, ", ".join(f"{m} VARIANT" for m in EVENT_MEMBERS),
                           STRICT_JSON_OPTIONS)
-    keys = F.json_object_keys(value)
+    return F.struct(members.alias("members"), F.json_object_keys(value).alias("keys"))
+
+
+def event_from_parsed(parsed: Column) -> Column:
+    """Second step of decoding: ``struct<region string, year int, magnitude double>``.
+
+    A member is kept only with the right JSON type: region a string, year an integer literal
+    within signed 32 bits, magnitude a number finite as a double. An object naming one of
+    the three members more than once gives null for all three.
+    """
+    keys = parsed.getField("keys")
     repeated = F.lit(False)
     for name in EVENT_MEMBERS:
-        repeated = repeated | (F.size(F.filter(keys, _equals(name))) > 1)
+        repeated = repeated | ((F.size(keys) - F.size(F.array_remove(keys, name))) > 1)
     usable = ~F.coalesce(repeated, F.lit(False))
 
+    members = parsed.getField("members")
     region_v, year_v, mag_v = (members.getField(m) for m in EVENT_MEMBERS)
     region = F.when(usable & (_json_type(region_v) == "STRING"), _variant_as(region_v, "string"))
     year = F.when(usable & _json_type(year_v).rlike(_INTEGER_TYPES), _variant_as(year_v, "int"))
@@ -62,3 +69,10 @@ def decode_event(value: Column) -> Column:
                        & ~F.isnan(magnitude_raw)
                        & (F.abs(magnitude_raw) != F.lit(float("inf"))), magnitude_raw)
     return F.struct(region.alias("region"), year.alias("year"), magnitude.alias("magnitude"))
+
+
+def decode_event(value: Column) -> Column:
+    """Parse message text into ``struct<region string, year int, magnitude double>`` in one
+    expression; over a DataFrame, projecting ``parse_event`` first and ``event_from_parsed``
+    second parses each message only once."""
+    return event_from_parsed(parse_event(value))

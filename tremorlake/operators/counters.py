@@ -9,14 +9,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.functions.events_json import decode_event
+from tremorlake.functions.events_json import event_from_parsed, parse_event
 from tremorlake.functions.keys import composite_key
 from tremorlake.schemas import COUNTER_COLUMNS, STRONG_THRESHOLD
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
     """Each message's JSON text as ``region``, ``year`` and ``magnitude`` (null where unusable)."""
-    return (messages.select(*keep, decode_event(F.col("value")).alias("event"))
+    parsed = messages.select(*keep, parse_event(F.col("value")).alias("parsed"))
+    return (parsed.select(*keep, event_from_parsed(F.col("parsed")).alias("event"))
             .select(*keep, "event.region", "event.year", "event.magnitude"))
 
 
