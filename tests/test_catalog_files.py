@@ -69,12 +69,13 @@ def test_external_table_reads_the_same_rows_by_name(spark, tmp_path):
 def test_overwrite_leaves_only_the_latest_view(spark, scratch):
     a = spark.createDataFrame([("A", "2019", 1, 1.0, 1.0, 0)], "region string, year string, num_quakes bigint, avg_mag double, max_mag double, num_strong_quakes bigint")
     b = spark.createDataFrame([("B", "2020", 2, 2.0, 2.0, 0)], a.schema)
-    path = f"{scratch}/view"
-    overwrite_table(a, "made_up_view", path=path)
-    overwrite_table(a, "made_up_view", path=path)
+    root = f"{scratch}/view"
+    overwrite_table(a, "made_up_view", root)
+    overwrite_table(a, "made_up_view", root)
     assert spark.table("made_up_view").count() == 1
-    overwrite_table(b, "made_up_view", path=path)
+    overwrite_table(b, "made_up_view", root)
     assert [tuple(r) for r in spark.table("made_up_view").collect()] == [tuple(b.first())]
+    assert spark.sql("SELECT count(*) FROM made_up_view").first()[0] == 1
 
 
 def test_yearly_extract_writes_one_folder_per_year(spark, sf01):

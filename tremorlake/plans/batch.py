@@ -94,16 +94,16 @@ def catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.catalog_rejects(_catalog(spark, data_dir), keep=ROW_ID)
 
 
-def store_batch_view(view: DataFrame, table_name: str = BATCH_VIEW_TABLE,
-                     path: str | None = None) -> DataFrame:
-    """Overwrite the stored batch view (ORC) and return it read back by name."""
-    return stored.overwrite_table(view, table_name, path=path, fmt="orc")
+def store_batch_view(view: DataFrame, root: str, table_name: str = BATCH_VIEW_TABLE) -> DataFrame:
+    """Overwrite the stored batch view (ORC, versions kept under ``root``) and return it read
+    back by name."""
+    return stored.overwrite_table(view, table_name, root, fmt="orc")
 
 
 def orc_overwrite_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch view stored as a columnar table, replacing earlier content, read back."""
-    path = workspace.fresh_dir(spark, "batch-view")
-    return store_batch_view(region_year_stats(spark, data_dir), path=path)
+    root = workspace.fresh_dir(spark, "batch-view")
+    return store_batch_view(region_year_stats(spark, data_dir), root)
 
 
 # Default selection of the yearly extract: whole years 2015 to 2024, magnitude 4.0 or more.
@@ -143,7 +143,7 @@ def external_table_scan(spark: SparkSession, folder: str,
 
 
 def batch_layer_job(spark: SparkSession, folder: str, table_name: str = BATCH_VIEW_TABLE,
-                    table_path: str | None = None, show_top: bool = True) -> DataFrame:
+                    table_root: str | None = None, show_top: bool = True) -> DataFrame:
     """The whole batch layer over a folder of CSV exports.
 
     Read the files with the fixed 22-column text schema, clean them, build the per region
@@ -151,8 +151,8 @@ def batch_layer_job(spark: SparkSession, folder: str, table_name: str = BATCH_VI
     view read back.
     """
     raw = read_catalog_csv(spark, folder, with_file_name=False)
-    stored_view = store_batch_view(stats.region_year_stats(raw), table_name,
-                                   path=table_path or workspace.fresh_dir(spark, "batch-view"))
+    stored_view = store_batch_view(stats.region_year_stats(raw),
+                                   table_root or workspace.fresh_dir(spark, "batch-view"), table_name)
     if show_top:
         ranking.top_region_years(stored_view).show(ranking.TOP_K, truncate=False)
     return stored_view

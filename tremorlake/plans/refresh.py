@@ -22,8 +22,7 @@ def refresh_and_report(spark: SparkSession, data_dir: str, work_dir: str) -> Dat
     An event present both in the catalog and on the topic counts twice: the topic carries
     no id to match on.
     """
-    view = store_batch_view(region_year_stats(read_table(spark, data_dir, CATALOG)),
-                            path=f"{work_dir}/batch-view")
+    view = store_batch_view(region_year_stats(read_table(spark, data_dir, CATALOG)), f"{work_dir}/batch-view")
     serving = publish_serving(view, read_table(spark, data_dir, SERVING_SNAPSHOT), f"{work_dir}/serving")
     counters = catch_up(spark, messages_stream(spark, data_dir), f"{work_dir}/speed-table")
     merged = lookup.merge_views(read_table(spark, data_dir, REQUESTS), serving, counters)

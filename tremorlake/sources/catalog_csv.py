@@ -34,9 +34,13 @@ def read_catalog_csv(spark: SparkSession, folder: str, with_file_name: bool = Tr
 def register_catalog_table(spark: SparkSession, name: str, folder: str) -> DataFrame:
     """Register ``folder`` as the external table ``name`` and return the table read by name.
 
-    Re-registering replaces only the catalog entry; the files stay where they are.
+    Re-registering replaces only the catalog entry of an external table; the files stay
+    where they are. A managed table of that name is refused rather than dropped.
     """
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType.upper() != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table; register the folder under another name")
+        spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=folder, source="csv", schema=CATALOG_TEXT_SCHEMA,
                               **CSV_OPTIONS)
     return spark.table(name)

@@ -5,8 +5,13 @@ They work the same on a local disk, HDFS or an object store, and never read tabl
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
+# The number at the start of an attempt folder name, before the attempt's id.
+_ATTEMPT = re.compile(r"^(-?[0-9]+)-")
+
 
 def _path(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -54,3 +59,24 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 def is_file(spark: SparkSession, path: str) -> bool:
     p, fs = _path(spark, path)
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
+def committed_attempts(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
+    """Committed write attempts under ``root`` named ``<prefix><number>-<id>``, by number.
+
+    One glob call finds every ``_SUCCESS`` marker. When a number has several committed
+    attempts, the first by name is taken, so every reader picks the same one.
+    """
+    p, fs = _path(spark, f"{root.rstrip('/')}/{prefix}*/_SUCCESS")
+    found: dict[int, str] = {}
+    for status in fs.globStatus(p) or []:
+        folder = status.getPath().getParent()
+        name = folder.getName()
+        match = _ATTEMPT.match(name[len(prefix):])
+        if not match:
+            continue
+        n = int(match.group(1))
+        path = folder.toString()
+        if n not in found or path < found[n]:
+            found[n] = path
+    return found

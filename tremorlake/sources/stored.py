@@ -1,14 +1,16 @@
 """Stored tables: the overwritten batch view, versioned snapshots and per-year extracts.
 
-A columnar table overwrite replaces all content, which is what the batch view needs. The
-serving table instead is published as numbered complete versions (``v=00000001``, ...): a new
-version is written next to the old ones and becomes visible only once its write job commits
+Tables are published as numbered complete versions (``v=00000001-<id>``, ...): a new version
+is written next to the old ones and becomes visible only once its write job commits
 (``_SUCCESS``), so readers see either the old or the new version, never a mix, and a load can
-read the current version while writing the next.
+read the current version while writing the next. Overwriting the named batch view writes a new
+version and points the table at it; nothing is deleted.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -17,51 +19,61 @@ from tremorlake.sources import fs
 VERSION_PREFIX = "v="
 
 
-def overwrite_table(df: DataFrame, name: str, path: str | None = None, fmt: str = "orc") -> DataFrame:
-    """Replace the named table's whole content with ``df`` and return the table read by name."""
-    writer = df.write.mode("overwrite").format(fmt)
-    if path:
-        writer = writer.option("path", path)
-    writer.saveAsTable(name)
-    return df.sparkSession.table(name)
-
-
-def committed_versions(spark: SparkSession, root: str) -> list[int]:
-    versions = []
-    for name in fs.list_dirs(spark, root):
-        if name.startswith(VERSION_PREFIX) and name[len(VERSION_PREFIX):].isdigit():
-            if fs.is_committed(spark, f"{root}/{name}"):
-                versions.append(int(name[len(VERSION_PREFIX):]))
-    return sorted(versions)
+def _attempt(prefix: str, number: int) -> str:
+    return f"{prefix}{number:08d}-{uuid.uuid4().hex[:8]}"
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/{VERSION_PREFIX}{version:08d}"
+def committed_versions(spark: SparkSession, root: str) -> dict[int, str]:
+    """Committed versions of a snapshot table, by version number."""
+    return fs.committed_attempts(spark, root, VERSION_PREFIX)
 
 
-def latest_version(spark: SparkSession, root: str) -> int | None:
+def latest_version(spark: SparkSession, root: str) -> tuple[int, str] | None:
     versions = committed_versions(spark, root)
-    return versions[-1] if versions else None
+    if not versions:
+        return None
+    n = max(versions)
+    return n, versions[n]
 
 
 def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame | None:
     """The newest committed version of a snapshot table, or None when it has none."""
-    version = latest_version(spark, root)
-    if version is None:
-        return None
-    return spark.read.schema(schema).parquet(version_path(root, version))
+    latest = latest_version(spark, root)
+    return None if latest is None else spark.read.schema(schema).parquet(latest[1])
+
+
+def write_version(df: DataFrame, root: str, fmt: str = "parquet") -> str:
+    """Write ``df`` as the next version under ``root``; returns its folder once committed.
+
+    Each attempt writes a new folder, so nothing is overwritten or removed: an attempt that
+    failed half-way is simply never committed and never read.
+    """
+    latest = latest_version(df.sparkSession, root)
+    target = f"{root.rstrip('/')}/{_attempt(VERSION_PREFIX, (latest[0] if latest else 0) + 1)}"
+    df.write.mode("errorifexists").format(fmt).save(target)
+    return target
 
 
 def publish_version(df: DataFrame, root: str, schema: T.StructType) -> DataFrame:
-    """Write ``df`` as the next complete version of the table at ``root`` and read it back.
+    """Write ``df`` as the next complete version of the table at ``root`` and read it back."""
+    return df.sparkSession.read.schema(schema).parquet(write_version(df, root))
+
+
+def overwrite_table(df: DataFrame, name: str, root: str, fmt: str = "orc") -> DataFrame:
+    """Replace the named table's content with ``df`` and return the table read by name.
 
-    The write fails rather than overwrite if another writer took the same version first.
+    The rows go to a new version folder under ``root`` and the external table ``name`` is
+    then pointed at it, so readers switch from the old content to the new at once and no
+    earlier file is deleted. A managed table of that name is refused rather than dropped.
     """
     spark = df.sparkSession
-    version = (latest_version(spark, root) or 0) + 1
-    target = version_path(root, version)
-    df.write.mode("errorifexists").parquet(target)
-    return spark.read.schema(schema).parquet(target)
+    folder = write_version(df, root, fmt)
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType.upper() != "EXTERNAL":
+            raise ValueError(f"{name} is a managed table; store the view under another name")
+        spark.sql(f"DROP TABLE {name}")
+    spark.catalog.createTable(name, path=folder, source=fmt, schema=df.schema)
+    return spark.table(name)
 
 
 def write_by_year(df: DataFrame, folder: str, schema: T.StructType, fmt: str = "parquet") -> DataFrame:

@@ -1,15 +1,16 @@
 """Idempotent per-micro-batch outputs for ``foreachBatch``.
 
-Each output of micro-batch N goes to its own folder ``<root>/batch_id=N``. A folder counts
-only once its write job has committed (``_SUCCESS``), and a committed folder is never
-rewritten: when Spark replays batch N after a failure, the outputs it already committed are
-skipped and any half-written one is overwritten. Since a replayed batch holds the same input
+Each output of micro-batch N goes to a new folder ``<root>/batch=N-<id>``. A folder counts
+only once its write job has committed (``_SUCCESS``), and a committed batch is never written
+again: when Spark replays batch N after a failure, the outputs it already committed are
+skipped, and a half-written attempt is left unread while a new attempt is written. Since a replayed batch holds the same input
 (its offsets are in the checkpoint), every message is counted exactly once, and readers only
 ever see whole micro-batches.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,11 @@ from pyspark.sql import types as T
 
 from tremorlake.sources import fs
 
-BATCH_PREFIX = "batch_id="
+BATCH_PREFIX = "batch="
 
 
-def batch_folder(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/{BATCH_PREFIX}{batch_id}"
+def new_batch_folder(root: str, batch_id: int) -> str:
+    return f"{root.rstrip('/')}/{BATCH_PREFIX}{batch_id}-{uuid.uuid4().hex[:8]}"
 
 
 class BatchFolderWriter:
@@ -36,25 +37,23 @@ class BatchFolderWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         pending = [(root, make) for root, make in self.outputs.items()
-                   if not fs.is_committed(spark, batch_folder(root, batch_id))]
+                   if batch_id not in committed_folders(spark, root)]
         if not pending:
             return
         batch.persist()
         try:
             for root, make in pending:
-                make(batch).write.mode("overwrite").parquet(batch_folder(root, batch_id))
+                make(batch).write.mode("errorifexists").parquet(new_batch_folder(root, batch_id))
         finally:
             batch.unpersist()
 
 
+def committed_folders(spark: SparkSession, root: str) -> dict[int, str]:
+    return fs.committed_attempts(spark, root, BATCH_PREFIX)
+
+
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
-    ids = []
-    for name in fs.list_dirs(spark, root):
-        if name.startswith(BATCH_PREFIX):
-            suffix = name[len(BATCH_PREFIX):]
-            if suffix.lstrip("-").isdigit() and fs.is_committed(spark, f"{root}/{name}"):
-                ids.append(int(suffix))
-    return sorted(ids)
+    return sorted(committed_folders(spark, root))
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType,
@@ -64,7 +63,7 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType,
     Returns the rows and the highest batch id they cover. The folder list is fixed when the
     call is made, so a batch committing later is not half-seen.
     """
-    ids = [i for i in committed_batches(spark, root) if after is None or i > after]
-    if not ids:
+    folders = {i: f for i, f in committed_folders(spark, root).items() if after is None or i > after}
+    if not folders:
         return spark.createDataFrame([], schema), None
-    return spark.read.schema(schema).parquet(*[batch_folder(root, i) for i in ids]), ids[-1]
+    return spark.read.schema(schema).parquet(*folders.values()), max(folders)

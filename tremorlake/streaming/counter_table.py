@@ -2,10 +2,10 @@
 
 Layout under the table folder:
 
-* ``deltas/batch_id=N`` - the counts each micro-batch added, written idempotently;
-* ``base/through=M`` - a snapshot of the totals through batch M (``through=-1`` holds counters
-  loaded from elsewhere before the stream started, such as a key-value store export);
-* ``rejects/batch_id=N`` - the records each micro-batch skipped;
+* ``deltas/batch=N-<id>`` - the counts each micro-batch added, written once per batch;
+* ``base/through=M-<id>`` - a snapshot of the totals through batch M (``through=-1`` holds
+  counters loaded from elsewhere before the stream started, such as a key-value store export);
+* ``rejects/batch=N-<id>`` - the records each micro-batch skipped;
 * ``_checkpoint`` - the stream's checkpoint, kept with the table it belongs to, because a new
   checkpoint would number batches from 0 again.
 
@@ -16,6 +16,8 @@ and keeps the number of folders a reader must open bounded.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tremorlake.operators.counters import add_counters
@@ -43,16 +45,20 @@ def _base_root(table: str) -> str:
     return f"{table.rstrip('/')}/base"
 
 
-def _base_folder(table: str, through: int) -> str:
-    return f"{_base_root(table)}/{THROUGH_PREFIX}{through}"
+def _bases(spark: SparkSession, table: str) -> dict[int, str]:
+    return fs.committed_attempts(spark, _base_root(table), THROUGH_PREFIX)
+
+
+def _new_base(table: str, through: int) -> str:
+    return f"{_base_root(table)}/{THROUGH_PREFIX}{through}-{uuid.uuid4().hex[:8]}"
 
 
-def latest_base(spark: SparkSession, table: str) -> int | None:
-    covered = []
-    for name in fs.list_dirs(spark, _base_root(table)):
-        if name.startswith(THROUGH_PREFIX) and fs.is_committed(spark, f"{_base_root(table)}/{name}"):
-            covered.append(int(name[len(THROUGH_PREFIX):]))
-    return max(covered) if covered else None
+def latest_base(spark: SparkSession, table: str) -> tuple[int, str] | None:
+    bases = _bases(spark, table)
+    if not bases:
+        return None
+    through = max(bases)
+    return through, bases[through]
 
 
 def seed_counters(table: str, counters: DataFrame) -> None:
@@ -60,15 +66,16 @@ def seed_counters(table: str, counters: DataFrame) -> None:
     spark = counters.sparkSession
     if latest_base(spark, table) is not None:
         raise ValueError(f"counter table {table} already has a base; seed only a new table")
-    counters.select(*COUNTER_COLUMNS).write.mode("errorifexists").parquet(_base_folder(table, SEED))
+    counters.select(*COUNTER_COLUMNS).write.mode("errorifexists").parquet(_new_base(table, SEED))
 
 
 def read_counters(spark: SparkSession, table: str) -> DataFrame:
     """The current totals: the newest base plus every committed delta after it."""
-    through = latest_base(spark, table)
+    base = latest_base(spark, table)
+    through = base[0] if base else None
     parts = []
-    if through is not None:
-        parts.append(spark.read.schema(COUNTER_SCHEMA).parquet(_base_folder(table, through)))
+    if base is not None:
+        parts.append(spark.read.schema(COUNTER_SCHEMA).parquet(base[1]))
     deltas, _ = read_batches(spark, deltas_root(table), COUNTER_SCHEMA, after=through)
     parts.append(deltas.select(*COUNTER_COLUMNS))
     return add_counters(*parts)
@@ -79,14 +86,15 @@ def compact_counters(spark: SparkSession, table: str) -> int | None:
 
     Older bases and deltas stay in place; readers simply stop opening them.
     """
-    through = latest_base(spark, table)
+    base = latest_base(spark, table)
+    through = base[0] if base else None
     deltas, last = read_batches(spark, deltas_root(table), COUNTER_SCHEMA, after=through)
     if last is None:
         return through
     parts = [deltas.select(*COUNTER_COLUMNS)]
-    if through is not None:
-        parts.insert(0, spark.read.schema(COUNTER_SCHEMA).parquet(_base_folder(table, through)))
-    add_counters(*parts).write.mode("errorifexists").parquet(_base_folder(table, last))
+    if base is not None:
+        parts.insert(0, spark.read.schema(COUNTER_SCHEMA).parquet(base[1]))
+    add_counters(*parts).write.mode("errorifexists").parquet(_new_base(table, last))
     return last
 
 
