@@ -1,6 +1,6 @@
 """Idempotent per-micro-batch outputs for ``foreachBatch``.
 
-Each output of micro-batch N goes to a new folder ``<root>/batch=N-<id>``. A folder counts
+Each output of micro-batch N goes to a new folder ``<root>/group=G/batch=N-<id>``. A folder counts
 only once its write job has committed (``_SUCCESS``), and a committed batch is never written
 again: when Spark replays batch N after a failure, the outputs it already committed are
 skipped, and a half-written attempt is left unread while a new attempt is written. Since a replayed batch holds the same input
@@ -19,10 +19,20 @@ from pyspark.sql import types as T
 from tremorlake.sources import fs
 
 BATCH_PREFIX = "batch="
+GROUP_PREFIX = "group="
+
+# Batch folders are grouped by id range, so a reader that only needs batches after some id
+# lists just the groups from that range on, however long the stream has run.
+GROUP_SIZE = 10000
+
+
+def _group(batch_id: int) -> int:
+    return max(batch_id, 0) // GROUP_SIZE
 
 
 def new_batch_folder(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/{BATCH_PREFIX}{batch_id}-{uuid.uuid4().hex[:8]}"
+    group = f"{GROUP_PREFIX}{_group(batch_id):06d}"
+    return f"{root.rstrip('/')}/{group}/{BATCH_PREFIX}{batch_id}-{uuid.uuid4().hex[:8]}"
 
 
 class BatchFolderWriter:
@@ -37,7 +47,7 @@ class BatchFolderWriter:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         pending = [(root, make) for root, make in self.outputs.items()
-                   if batch_id not in committed_folders(spark, root)]
+                   if batch_id not in committed_folders(spark, root, after=batch_id - 1)]
         if not pending:
             return
         batch.persist()
@@ -48,8 +58,16 @@ class BatchFolderWriter:
             batch.unpersist()
 
 
-def committed_folders(spark: SparkSession, root: str) -> dict[int, str]:
-    return fs.committed_attempts(spark, root, BATCH_PREFIX)
+def committed_folders(spark: SparkSession, root: str, after: int | None = None) -> dict[int, str]:
+    """Committed batch folders by batch id, listing only the groups that can hold ids after
+    ``after``."""
+    first_group = _group(after + 1) if after is not None else 0
+    found: dict[int, str] = {}
+    for name in fs.list_dirs(spark, root):
+        if name.startswith(GROUP_PREFIX) and name[len(GROUP_PREFIX):].isdigit():
+            if int(name[len(GROUP_PREFIX):]) >= first_group:
+                found.update(fs.committed_attempts(spark, f"{root.rstrip('/')}/{name}", BATCH_PREFIX))
+    return {i: f for i, f in found.items() if after is None or i > after}
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
@@ -63,7 +81,7 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType,
     Returns the rows and the highest batch id they cover. The folder list is fixed when the
     call is made, so a batch committing later is not half-seen.
     """
-    folders = {i: f for i, f in committed_folders(spark, root).items() if after is None or i > after}
+    folders = committed_folders(spark, root, after)
     if not folders:
         return spark.createDataFrame([], schema), None
     return spark.read.schema(schema).parquet(*folders.values()), max(folders)

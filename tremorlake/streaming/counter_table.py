@@ -2,10 +2,11 @@
 
 Layout under the table folder:
 
-* ``deltas/batch=N-<id>`` - the counts each micro-batch added, written once per batch;
+* ``deltas/group=G/batch=N-<id>`` - the counts each micro-batch added, written once per batch
+  and grouped by batch id range;
 * ``base/through=M-<id>`` - a snapshot of the totals through batch M (``through=-1`` holds
   counters loaded from elsewhere before the stream started, such as a key-value store export);
-* ``rejects/batch=N-<id>`` - the records each micro-batch skipped;
+* ``rejects/group=G/batch=N-<id>`` - the records each micro-batch skipped;
 * ``_checkpoint`` - the stream's checkpoint, kept with the table it belongs to, because a new
   checkpoint would number batches from 0 again.
 
