@@ -123,3 +123,7 @@ def test_increment_adds_onto_stored_counters(spark, sf01, scratch):
 def test_speed_layer_plan_has_no_python_evaluation(spark, sf01):
     plan = live_counters(spark.read.parquet(f"{sf01}/quake_messages.parquet"))._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_compaction_query_keeps_the_totals(spark, sf01):
+    assert _as_dict(speed.speed_table_compaction(spark, sf01)) == _as_dict(speed.live_counter_rows(spark, sf01))

@@ -89,3 +89,25 @@ def catalog_rejects(raw: DataFrame, keep: Sequence[str] = ("file_name", "line_no
               .when(~is_named_region(region), F.lit("no_region")))
     return (raw.select(*[F.col(c) for c in keep], reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+def reject_summary(raw: DataFrame) -> DataFrame:
+    """Rejected rows counted per export file and reason: a data-quality report of a load."""
+    return (catalog_rejects(raw, keep=("file_name",))
+            .groupBy("file_name", "reason").agg(F.count(F.lit(1)).alias("num_rows")))
+
+
+# Export files are named ``quakes_YYYY_NNNNN.csv`` after the year they were exported for.
+EXPORT_FILE_YEAR = r"^quakes_([0-9]{4})_"
+
+
+def late_file_lines(raw: DataFrame) -> DataFrame:
+    """Valid events whose year differs from the year their export file was named for.
+
+    One row per (file, event year) with the number of such lines, so late-arriving (or
+    misfiled) events can be traced to the exports that carried them.
+    """
+    file_year = F.regexp_extract(F.col("file_name"), EXPORT_FILE_YEAR, 1)
+    events = clean_events(raw, keep=("file_name",)).withColumn("file_year", file_year)
+    return (events.where((F.col("file_year") != "") & (F.col("year") != F.col("file_year")))
+            .groupBy("file_name", "file_year", "year").agg(F.count(F.lit(1)).alias("num_lines")))

@@ -157,3 +157,13 @@ def batch_layer_job(spark: SparkSession, folder: str, table_name: str = BATCH_VI
         ranking.top_region_years(stored_view).show(ranking.TOP_K, truncate=False)
     return stored_view
 
+
+
+def catalog_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected catalog rows counted per export file and reason."""
+    return clean.reject_summary(_catalog(spark, data_dir))
+
+
+def late_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid events filed under another year's export, per file and event year."""
+    return clean.late_file_lines(_catalog(spark, data_dir))

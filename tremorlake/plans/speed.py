@@ -13,7 +13,7 @@ from tremorlake.schemas import COUNTER_COLUMNS, MESSAGE_SCHEMA
 from tremorlake.sources.tables import MESSAGES, STORE_CELLS, read_table, table_path
 from tremorlake.sources.topic import topic_stream
 from tremorlake.streaming.batches import BatchFolderWriter, read_batches
-from tremorlake.streaming.counter_table import read_counters, seed_counters
+from tremorlake.streaming.counter_table import compact_counters, read_counters, seed_counters
 from tremorlake.streaming.speed_layer import catch_up
 
 SPLIT_COLUMNS = ("msg_id", "accepted", "region", "year", "magnitude")
@@ -111,3 +111,14 @@ def stream_skip_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_speed_table(spark: SparkSession, table: str) -> DataFrame:
     return read_counters(spark, table)
+
+
+def speed_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counter table after its micro-batch deltas are folded into a base snapshot.
+
+    Readers then open one snapshot instead of every batch folder; the totals are unchanged.
+    """
+    table = workspace.fresh_dir(spark, "speed-table")
+    catch_up(spark, messages_stream(spark, data_dir), table)
+    compact_counters(spark, table)
+    return read_counters(spark, table)
