@@ -16,12 +16,31 @@ from pyspark.sql import functions as F
 NOT_AVAILABLE = "N/A"
 
 
+# From 2^49 on every double is a multiple of 1/8, so x * 8 is an integer and the exact value
+# can be rebuilt in decimal arithmetic from two exact 32-bit halves; both formatters would
+# print only the shortest decimal digits there. Up to 10^21 the halves stay exact.
+_EIGHTHS_FROM = float(2 ** 49)
+_EIGHTHS_UNTIL = 1e21
+_HALF = float(2 ** 32)
+
+
+def _exact_large(x: Column, digits: int) -> Column:
+    eighths = x * 8.0
+    high = F.floor(eighths / _HALF)
+    low = (eighths - high * _HALF).cast("bigint")
+    exact = ((high.cast("bigint").cast("decimal(38,0)") * F.lit(_HALF).cast("decimal(11,0)")
+              + low.cast("decimal(38,0)")) * F.lit(0.125).cast("decimal(4,3)"))
+    return F.round(exact, digits).cast("string")
+
+
 def to_fixed(x: Column, digits: int) -> Column:
     """Text of ``x`` with ``digits`` decimals; NaN, infinities and null get their own words."""
     x = x.cast("double")
     unsigned_zero = F.when(x == 0, F.lit(0.0)).otherwise(x)
     exact_tie = (F.abs(unsigned_zero * float(2 ** (digits + 1))) % 2) == 1
-    text = (F.when(exact_tie, F.format_string(f"%.{digits}f", unsigned_zero))
+    large = (F.abs(x) >= _EIGHTHS_FROM) & (F.abs(x) < _EIGHTHS_UNTIL)
+    text = (F.when(large, _exact_large(x, digits))
+            .when(exact_tie, F.format_string(f"%.{digits}f", unsigned_zero))
             .otherwise(F.regexp_replace(F.format_number(unsigned_zero, digits), ",", "")))
     return (F.when(x.isNull(), F.lit(NOT_AVAILABLE))
             .when(F.isnan(x), F.lit("NaN"))
