@@ -127,3 +127,18 @@ def test_speed_layer_plan_has_no_python_evaluation(spark, sf01):
 
 def test_compaction_query_keeps_the_totals(spark, sf01):
     assert _as_dict(speed.speed_table_compaction(spark, sf01)) == _as_dict(speed.live_counter_rows(spark, sf01))
+
+
+def test_running_job_stops_cleanly_and_resumes(spark, sf01, scratch):
+    from tremorlake.streaming.speed_layer import start_speed_layer, stop_when_idle
+    messages = spark.read.parquet(f"{sf01}/quake_messages.parquet")
+    expected = _as_dict(live_counters(messages))
+    topic, table = f"{scratch}/topic", f"{scratch}/table"
+    _write_chunks(spark, messages, topic, 2)
+    query = start_speed_layer(topic_stream(spark, topic, MESSAGE_SCHEMA, max_files_per_trigger=1),
+                              table, trigger="1 second")
+    stop_when_idle(query)
+    assert not query.isActive
+    assert _as_dict(read_counters(spark, table)) == expected
+    catch_up(spark, topic_stream(spark, topic, MESSAGE_SCHEMA), table)
+    assert _as_dict(read_counters(spark, table)) == expected

@@ -9,6 +9,8 @@ job resumes where it left off and a replayed batch changes nothing.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -64,3 +66,14 @@ def catch_up(spark: SparkSession, messages: DataFrame, table: str,
     if query.exception() is not None:
         raise query.exception()
     return read_counters(spark, table)
+
+
+def stop_when_idle(query: StreamingQuery, timeout_seconds: float = 300.0) -> None:
+    """Stop a running live layer between micro-batches, after it has processed what the topic
+    held when called, so no batch is cut off half-way; the next start resumes from the
+    checkpoint."""
+    query.processAllAvailable()
+    deadline = time.monotonic() + timeout_seconds
+    while query.status.get("isTriggerActive") and time.monotonic() < deadline:
+        time.sleep(0.1)
+    query.stop()
