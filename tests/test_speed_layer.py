@@ -142,3 +142,14 @@ def test_running_job_stops_cleanly_and_resumes(spark, sf01, scratch):
     assert _as_dict(read_counters(spark, table)) == expected
     catch_up(spark, topic_stream(spark, topic, MESSAGE_SCHEMA), table)
     assert _as_dict(read_counters(spark, table)) == expected
+
+
+def test_skipped_records_are_kept_as_rejects(spark, sf01, scratch):
+    from tremorlake.streaming.counter_table import read_rejects
+    from tremorlake.streaming.speed_layer import REJECT_COLUMNS
+    table = f"{scratch}/table"
+    catch_up(spark, topic_stream(spark, f"{sf01}/quake_messages.parquet", MESSAGE_SCHEMA), table)
+    schema = spark.read.parquet(f"{sf01}/quake_messages.parquet").select(*REJECT_COLUMNS).schema
+    rejects = read_rejects(spark, table, schema)
+    bad = {r["msg_id"] for r in _values(sf01) if None in decode(r["value"])}
+    assert {r.msg_id for r in rejects.collect()} == bad

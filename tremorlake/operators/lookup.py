@@ -48,12 +48,6 @@ def speed_lookup(requests: DataFrame, counters: DataFrame) -> DataFrame:
     return joined.select("request_id", *COUNTER_COLUMNS)
 
 
-def empty_counters(like: DataFrame) -> DataFrame:
-    """A typed, empty counter table, standing in for an unreadable live side."""
-    spark = like.sparkSession
-    return spark.createDataFrame([], "region_year string, num_quakes bigint, num_strong_quakes bigint")
-
-
 def _label(batch_value: Column, fallback: Column) -> Column:
     return F.when(is_named_region(batch_value), batch_value).otherwise(fallback)
 

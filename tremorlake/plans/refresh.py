@@ -9,7 +9,7 @@ from tremorlake import workspace
 from tremorlake.operators import lookup
 from tremorlake.operators.stats import region_year_stats
 from tremorlake.plans.batch import store_batch_view
-from tremorlake.plans.serving import publish_serving
+from tremorlake.plans.serving import current_serving, publish_serving
 from tremorlake.plans.speed import messages_stream
 from tremorlake.sources.tables import CATALOG, REQUESTS, SERVING_SNAPSHOT, read_table
 from tremorlake.streaming.speed_layer import catch_up
@@ -19,11 +19,16 @@ def refresh_and_report(spark: SparkSession, data_dir: str, work_dir: str) -> Dat
     """Overwrite the stored batch view, publish it over the serving table as a new version,
     bring the live counter table to the end of the topic, and report every request.
 
+    The serving table's newest version under ``work_dir`` is the one the load goes over; the
+    given snapshot stands in for it until a first version exists.
+
     An event present both in the catalog and on the topic counts twice: the topic carries
     no id to match on.
     """
     view = store_batch_view(region_year_stats(read_table(spark, data_dir, CATALOG)), f"{work_dir}/batch-view")
-    serving = publish_serving(view, read_table(spark, data_dir, SERVING_SNAPSHOT), f"{work_dir}/serving")
+    serving_root = f"{work_dir}/serving"
+    current = current_serving(spark, serving_root, initial=read_table(spark, data_dir, SERVING_SNAPSHOT))
+    serving = publish_serving(view, current, serving_root)
     counters = catch_up(spark, messages_stream(spark, data_dir), f"{work_dir}/speed-table")
     merged = lookup.merge_views(read_table(spark, data_dir, REQUESTS), serving, counters)
     return lookup.format_report(merged)

@@ -109,10 +109,6 @@ def stream_skip_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.unionByName(rejects)
 
 
-def read_speed_table(spark: SparkSession, table: str) -> DataFrame:
-    return read_counters(spark, table)
-
-
 def speed_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counter table after its micro-batch deltas are folded into a base snapshot.
 

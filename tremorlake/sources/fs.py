@@ -40,11 +40,6 @@ def list_files(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().toString() for s in fs.listStatus(p) if s.isFile()]
 
 
-def is_committed(spark: SparkSession, folder: str) -> bool:
-    """True when a Spark write job finished committing ``folder`` (it holds ``_SUCCESS``)."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
 def rename(spark: SparkSession, source: str, target: str) -> bool:
     p, fs = _path(spark, source)
     q, _ = _path(spark, target)
