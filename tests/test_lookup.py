@@ -10,6 +10,7 @@ from tremorlake.operators.lookup import (
 from tremorlake.plans import lookup as lookup_plans
 from tremorlake.schemas import COUNTER_SCHEMA, SERVING_SCHEMA
 
+# Serving rows, live counters and lookup requests made up for the test.
 SERVING = [
     ("Indonesia_2019", "Indonesia", "2019", 2033, 4.54, 7.2, 284),
     ("Japan_2022", "Japan", "2022", 4, 4.125, 4.25, 0),

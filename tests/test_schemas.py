@@ -37,3 +37,10 @@ def test_message_and_form_schemas(spark, sf01):
     assert reasons <= set(SUBMISSION_FIELDS)
     requests = spark.read.parquet(f"{sf01}/stats_requests.parquet")
     assert _types(validate_requests(requests), REQUEST_SCHEMA.names) == _declared(REQUEST_SCHEMA)
+
+
+def test_recommended_settings_are_valid_spark_settings(spark):
+    from tremorlake.session import RECOMMENDED_CONF
+    for key, value in RECOMMENDED_CONF.items():
+        if key.startswith("spark.sql."):
+            assert spark.conf.isModifiable(key), key

@@ -108,6 +108,7 @@ def test_replayed_micro_batch_is_harmless(spark, sf01, scratch):
 
 def test_increment_adds_onto_stored_counters(spark, sf01, scratch):
     messages = spark.read.parquet(f"{sf01}/quake_messages.parquet")
+    # Stored counters made up for the test.
     stored = spark.createDataFrame([("Maravelle_2025", 10, 3), ("Nowhere_1999", 2, None)],
                                    "region_year string, num_quakes bigint, num_strong_quakes bigint")
     table = f"{scratch}/table"
