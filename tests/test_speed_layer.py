@@ -154,3 +154,16 @@ def test_skipped_records_are_kept_as_rejects(spark, sf01, scratch):
     rejects = read_rejects(spark, table, schema)
     bad = {r["msg_id"] for r in _values(sf01) if None in decode(r["value"])}
     assert {r.msg_id for r in rejects.collect()} == bad
+
+
+def test_compaction_while_streaming_keeps_the_totals(spark, sf01, scratch):
+    from tremorlake.streaming.counter_table import latest_base
+    from tremorlake.streaming.speed_layer import start_speed_layer
+    messages = spark.read.parquet(f"{sf01}/quake_messages.parquet")
+    topic, table = f"{scratch}/topic", f"{scratch}/table"
+    _write_chunks(spark, messages, topic, 5)
+    query = start_speed_layer(topic_stream(spark, topic, MESSAGE_SCHEMA, max_files_per_trigger=1), table,
+                              available_now=True, compact_every=2)
+    query.awaitTermination()
+    assert latest_base(spark, table)[0] == 3
+    assert _as_dict(read_counters(spark, table)) == _as_dict(live_counters(messages))

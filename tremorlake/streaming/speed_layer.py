@@ -18,7 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tremorlake.operators.counters import count_by_key, split_messages
 from tremorlake.schemas import STRONG_THRESHOLD
 from tremorlake.streaming.batches import BatchFolderWriter
-from tremorlake.streaming.counter_table import checkpoint_path, deltas_root, read_counters, rejects_root
+from tremorlake.streaming.counter_table import (
+    checkpoint_path, compact_counters, deltas_root, read_counters, rejects_root,
+)
 
 # The micro-batch interval the live layer runs at.
 DEFAULT_TRIGGER = "10 seconds"
@@ -41,17 +43,34 @@ def _rejects(batch: DataFrame) -> DataFrame:
     return batch.where(~F.col("accepted")).select(*keep)
 
 
+class SpeedLayerBatch:
+    """The ``foreachBatch`` step of the live layer: write the batch's counts and skipped
+    records once, and every ``compact_every`` batches fold the deltas into a new base."""
+
+    def __init__(self, table: str, threshold: float = STRONG_THRESHOLD, compact_every: int | None = None):
+        self.table = table
+        self.compact_every = compact_every
+        self.writer = BatchFolderWriter({deltas_root(table): _deltas(threshold), rejects_root(table): _rejects})
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        self.writer(batch, batch_id)
+        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
+            compact_counters(batch.sparkSession, self.table)
+
+
 def start_speed_layer(messages: DataFrame, table: str, trigger: str | None = DEFAULT_TRIGGER,
                       available_now: bool = False, threshold: float = STRONG_THRESHOLD,
-                      checkpoint: str | None = None) -> StreamingQuery:
+                      checkpoint: str | None = None, compact_every: int | None = None) -> StreamingQuery:
     """Start the live layer over a streaming DataFrame of topic messages.
 
     ``available_now`` processes everything the topic holds now, in as many micro-batches as
     the source allows, and then stops; otherwise a micro-batch runs every ``trigger``. The
-    counter table stays readable (``read_counters``) the whole time.
+    counter table stays readable (``read_counters``) the whole time. ``compact_every`` folds
+    the deltas into a base snapshot after every that many batches, so readers keep opening a
+    bounded number of folders however long the stream runs.
     """
     decoded = decoded_stream(messages)
-    writer = BatchFolderWriter({deltas_root(table): _deltas(threshold), rejects_root(table): _rejects})
+    writer = SpeedLayerBatch(table, threshold, compact_every)
     stream = (decoded.writeStream.foreachBatch(writer)
               .option("checkpointLocation", checkpoint or checkpoint_path(table)))
     stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime=trigger)
