@@ -77,15 +77,23 @@ def topic_stream(spark: SparkSession, path: str, schema: T.StructType = MESSAGE_
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
-                 options: dict[str, str] | None = None) -> DataFrame:
+                 options: dict[str, str] | None = None, max_offsets_per_trigger: int | None = None,
+                 min_partitions: int | None = None) -> DataFrame:
     """Stream a Kafka topic from its earliest retained offset, as the message columns.
 
-    ``options`` pass through to the consumer, for example ``kafka.security.protocol`` and
-    ``kafka.sasl.mechanism`` for an authenticated cluster.
+    ``max_offsets_per_trigger`` caps how many messages one micro-batch takes, so a backlog is
+    worked off in batches that fit in memory; ``min_partitions`` splits the offset ranges of a
+    topic with few partitions over more tasks. ``options`` pass through to the consumer, for
+    example ``kafka.security.protocol`` and ``kafka.sasl.mechanism`` for an authenticated
+    cluster.
     """
     reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", topic).option("startingOffsets", "earliest")
               .option("failOnDataLoss", "true"))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    if min_partitions:
+        reader = reader.option("minPartitions", str(min_partitions))
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
     raw = reader.load()
