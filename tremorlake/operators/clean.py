@@ -69,6 +69,18 @@ def clean_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return filter_valid_events(enrich_events(raw, keep)).where(is_named_region(F.col("region")))
 
 
+def flag_valid_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Enriched rows with a ``valid`` flag: a magnitude, a four-digit year and a named region.
+
+    Aggregates that count only valid rows read the flag instead of filtering first. A filter
+    on derived columns would be pushed below their projection with the expressions inlined,
+    so every pattern match and cast would run twice per row; the flag evaluates each once.
+    """
+    enriched = enrich_events(raw, keep)
+    valid = is_valid_event(F.col("mag"), F.col("year")) & is_named_region(F.col("region"))
+    return enriched.withColumn("valid", valid)
+
+
 # Reasons a raw catalog row is left out of the batch view, in the order they are checked.
 REJECT_REASONS = ("no_time", "header", "bad_year", "bad_mag", "no_region")
 

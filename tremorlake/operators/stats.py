@@ -3,6 +3,8 @@
 All four measures come from one ``groupBy().agg()``, so the plan is a single partial hash
 aggregate before one shuffle and a final aggregate after it. The partial step collapses each
 task's rows to one per group, which also absorbs a region holding a large share of events.
+The measures count only rows flagged valid, and groups without a valid row are dropped after
+the aggregate; each row's year, magnitude and region are derived exactly once.
 """
 
 from __future__ import annotations
@@ -12,7 +14,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tremorlake.operators.clean import clean_events, filter_valid_events, enrich_events, is_named_region
+from tremorlake.operators.clean import (
+    filter_valid_events, enrich_events, flag_valid_events, is_named_region,
+)
 from tremorlake.schemas import STRONG_THRESHOLD, VIEW_COLUMNS
 
 GROUP_KEYS = ("region", "year")
@@ -57,10 +61,19 @@ def filter_named_regions(view: DataFrame) -> DataFrame:
     return view.where(is_named_region(F.col("region")))
 
 
+def flagged_measures(threshold: float = STRONG_THRESHOLD) -> list[Column]:
+    """The four view measures over the rows whose ``valid`` flag is set."""
+    valid, mag = F.col("valid"), F.col("mag")
+    return [F.count_if(valid).alias("num_quakes"),
+            F.avg(F.when(valid, mag)).alias("avg_mag"),
+            F.max(F.when(valid, mag)).alias("max_mag"),
+            F.count_if(valid & (mag >= F.lit(threshold))).alias("num_strong_quakes")]
+
+
 def region_year_stats(raw: DataFrame, threshold: float = STRONG_THRESHOLD) -> DataFrame:
     """The batch view over raw catalog rows: region, year and the four measures."""
-    events = clean_events(raw)
-    return aggregate_events(events, measures=view_measures(threshold=threshold)).select(*VIEW_COLUMNS)
+    grouped = flag_valid_events(raw).groupBy(*GROUP_KEYS).agg(*flagged_measures(threshold))
+    return grouped.where(F.col("num_quakes") > 0).select(*VIEW_COLUMNS)
 
 
 def region_year_stats_after_grouping(raw: DataFrame) -> DataFrame:
@@ -69,6 +82,6 @@ def region_year_stats_after_grouping(raw: DataFrame) -> DataFrame:
     return filter_named_regions(aggregate_events(filter_valid_events(enrich_events(raw)))).select(*VIEW_COLUMNS)
 
 
-def region_year_measure(raw: DataFrame, measure: Column) -> DataFrame:
-    """One measure of the batch view per (region, year)."""
-    return aggregate_events(clean_events(raw), measures=[measure])
+def region_year_measure(raw: DataFrame, measure: str) -> DataFrame:
+    """One measure of the batch view per (region, year); the others are pruned from the plan."""
+    return region_year_stats(raw).select(*GROUP_KEYS, measure)

@@ -33,19 +33,19 @@ def region_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.region_year_measure(_catalog(spark, data_dir), stats.count_events_measure())
+    return stats.region_year_measure(_catalog(spark, data_dir), "num_quakes")
 
 
 def mean_magnitude(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.region_year_measure(_catalog(spark, data_dir), stats.mean_magnitude_measure())
+    return stats.region_year_measure(_catalog(spark, data_dir), "avg_mag")
 
 
 def max_magnitude(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.region_year_measure(_catalog(spark, data_dir), stats.max_magnitude_measure())
+    return stats.region_year_measure(_catalog(spark, data_dir), "max_mag")
 
 
 def count_strong_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.region_year_measure(_catalog(spark, data_dir), stats.count_strong_measure())
+    return stats.region_year_measure(_catalog(spark, data_dir), "num_strong_quakes")
 
 
 def filter_named_regions(spark: SparkSession, data_dir: str) -> DataFrame:
