@@ -12,7 +12,7 @@ from tremorlake.functions.catalog import derive_region as region_expr
 from tremorlake.functions.catalog import derive_year as year_expr
 from tremorlake.functions.catalog import is_four_digit_year
 from tremorlake.functions.keys import composite_key as key_expr
-from tremorlake.operators import clean, ranking, stats
+from tremorlake.operators import clean, ranking, stats, trends
 from tremorlake.schemas import CATALOG_COLUMNS
 from tremorlake.sources import stored
 from tremorlake.sources.catalog_csv import read_catalog_csv, register_catalog_table
@@ -167,3 +167,13 @@ def catalog_reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_file_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid events filed under another year's export, per file and event year."""
     return clean.late_file_lines(_catalog(spark, data_dir))
+
+
+def region_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and year, quakes and strong quakes with the change from the previous year."""
+    return trends.region_trend(region_year_stats(spark, data_dir))
+
+
+def catalog_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog events revised after first publication, with their magnitude change."""
+    return trends.catalog_revisions(_catalog(spark, data_dir))
