@@ -86,3 +86,17 @@ def test_merge_plan_joins_requests_once(spark, sf01):
     plan = merged._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join LeftOuter") == 1 and plan.count("Join FullOuter") == 1
     assert merged.count() == lookup_plans.validate_requests(spark, sf01).where(F.col("accepted")).count()
+
+
+def test_single_key_lookup_pushes_the_key_to_the_scans(spark, sf01):
+    from tremorlake.operators.counters import live_counters
+    from tremorlake.operators.lookup import lookup_key
+    serving = spark.read.parquet(f"{sf01}/serving_snapshot.parquet")
+    counters = live_counters(spark.read.parquet(f"{sf01}/quake_messages.parquet"))
+    key_row = serving.where("region IS NOT NULL AND year IS NOT NULL").orderBy("region_year").first()
+    one = lookup_key(serving, counters, key_row.region, key_row.year)
+    plan = one._jdf.queryExecution().sparkPlan().toString()
+    assert f"EqualTo(region_year,{key_row.region_year})" in plan
+    row = one.first()
+    assert (row.region, row.year) == (key_row.region, key_row.year)
+    assert row.num_quakes >= (key_row.num_quakes or 0)

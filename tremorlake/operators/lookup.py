@@ -120,3 +120,16 @@ def open_live_side(open_counters) -> DataFrame | None:
     except Exception as exc:  # the live side is optional; its absence is reported, not raised
         log.warning("live counter table unreadable, answering from the batch view alone: %s", exc)
         return None
+
+
+def lookup_key(serving: DataFrame, counters: DataFrame | None, region: str, year: str) -> DataFrame:
+    """The merged row for one (region, year) request, as an interactive lookup asks for it.
+
+    The key is a literal, so the equality filter reaches the readers of both tables, and a
+    table sorted or partitioned by key is read only where the key can be.
+    """
+    key = f"{region}_{year}"
+    request = serving.sparkSession.createDataFrame([(0, region, year)], "request_id bigint, region string, year string")
+    batch = serving.where(F.col("region_year") == F.lit(key))
+    live = counters.where(F.col("region_year") == F.lit(key)) if counters is not None else None
+    return merge_views(request, batch, live).drop("request_id")
