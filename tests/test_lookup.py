@@ -1,6 +1,7 @@
 """Bulk lookups: request validation, the merge of both views and the report format."""
 
 import logging
+import os
 
 from pyspark.sql import functions as F
 
@@ -100,3 +101,17 @@ def test_single_key_lookup_pushes_the_key_to_the_scans(spark, sf01):
     row = one.first()
     assert (row.region, row.year) == (key_row.region, key_row.year)
     assert row.num_quakes >= (key_row.num_quakes or 0)
+
+
+def test_live_side_read_errors_fall_back_when_materialized(spark, scratch, caplog):
+    serving, _, requests = _frames(spark)
+    broken = f"{scratch}/broken"
+    os.makedirs(broken)
+    with open(f"{broken}/part-0.parquet", "wb") as fh:  # a file that is not Parquet, made up for the test
+        fh.write(b"not parquet")
+    opened = lambda: spark.read.schema(COUNTER_SCHEMA).parquet(broken)
+    with caplog.at_level(logging.WARNING):
+        merged = lookup_plans.merge_with_fallback(requests, serving, opened, materialize_to=f"{scratch}/copy")
+    assert any("unreadable" in m for m in caplog.messages)
+    got = {r.request_id: r.num_quakes for r in merged.collect()}
+    assert got[1] == 2033

@@ -109,14 +109,21 @@ def format_report(merged: DataFrame) -> DataFrame:
                          to_fixed(F.col("max_mag"), 1).alias("max_mag")).select(*REPORT_COLUMNS)
 
 
-def open_live_side(open_counters) -> DataFrame | None:
-    """Open the live counter table, or return None with a warning when it cannot be opened.
-
-    Only a failure to open the table is caught; a failure to read the batch side is left to
-    propagate, since no answer can be given without it.
+def open_live_side(open_counters, materialize_to: str | None = None) -> DataFrame | None:
+    """Open the live counter table, or return None with a warning when it cannot be read.
+
+    Reads are lazy, so by default only a failure to open the table is caught. With
+    ``materialize_to`` (a new folder) the live side is also read in full and written there
+    inside the guard, so a failure while reading its files falls back as well, and the merge
+    then reads the written copy. A failure on the batch side is left to propagate, since no
+    answer can be given without it.
     """
     try:
-        return open_counters()
+        live = open_counters()
+        if materialize_to is not None:
+            live.select(*COUNTER_COLUMNS).write.mode("errorifexists").parquet(materialize_to)
+            live = live.sparkSession.read.parquet(materialize_to)
+        return live
     except Exception as exc:  # the live side is optional; its absence is reported, not raised
         log.warning("live counter table unreadable, answering from the batch view alone: %s", exc)
         return None

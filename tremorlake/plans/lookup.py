@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tremorlake import workspace
+
 from tremorlake.operators import lookup
 from tremorlake.operators.serving import cells_to_rows, speed_cells_to_rows
 from tremorlake.plans.speed import live_counter_rows
@@ -36,10 +38,11 @@ def merge_views(spark: SparkSession, data_dir: str) -> DataFrame:
                               live_counter_rows(spark, data_dir))
 
 
-def merge_with_fallback(requests: DataFrame, serving: DataFrame, open_counters) -> DataFrame:
+def merge_with_fallback(requests: DataFrame, serving: DataFrame, open_counters,
+                        materialize_to: str | None = None) -> DataFrame:
     """The bulk merge, answering from the batch side alone when the live table cannot be
-    opened (with a warning); a batch side that cannot be read fails the job."""
-    return lookup.merge_views(requests, serving, lookup.open_live_side(open_counters))
+    read (with a warning); a batch side that cannot be read fails the job."""
+    return lookup.merge_views(requests, serving, lookup.open_live_side(open_counters, materialize_to))
 
 
 def merge_batch_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,5 +71,6 @@ def stats_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     live cells, add the counts and render the report."""
     cells = read_table(spark, data_dir, STORE_CELLS)
     merged = merge_with_fallback(_requests(spark, data_dir), cells_to_rows(cells),
-                                 lambda: speed_cells_to_rows(cells))
+                                 lambda: speed_cells_to_rows(cells),
+                                 materialize_to=workspace.fresh_dir(spark, "live-side"))
     return lookup.format_report(merged)
