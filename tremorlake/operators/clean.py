@@ -60,15 +60,6 @@ def is_named_region(region: Column) -> Column:
     return region.isNotNull() & (region != F.lit(""))
 
 
-def clean_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Valid, enriched events with a named region: the rows the batch view aggregates.
-
-    Filtering on the region before grouping gives the same groups as dropping unnamed
-    groups after it, and lets the filter run in the same pipelined stage as the scan.
-    """
-    return filter_valid_events(enrich_events(raw, keep)).where(is_named_region(F.col("region")))
-
-
 def flag_valid_events(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Enriched rows with a ``valid`` flag: a magnitude, a four-digit year and a named region.
 
@@ -120,6 +111,7 @@ def late_file_lines(raw: DataFrame) -> DataFrame:
     misfiled) events can be traced to the exports that carried them.
     """
     file_year = F.regexp_extract(F.col("file_name"), EXPORT_FILE_YEAR, 1)
-    events = clean_events(raw, keep=("file_name",)).withColumn("file_year", file_year)
-    return (events.where((F.col("file_year") != "") & (F.col("year") != F.col("file_year")))
-            .groupBy("file_name", "file_year", "year").agg(F.count(F.lit(1)).alias("num_lines")))
+    events = flag_valid_events(raw, keep=("file_name",)).withColumn("file_year", file_year)
+    late = F.col("valid") & (F.col("file_year") != "") & (F.col("year") != F.col("file_year"))
+    return (events.groupBy("file_name", "file_year", "year").agg(F.count_if(late).alias("num_lines"))
+            .where(F.col("num_lines") > 0))
