@@ -1,11 +1,11 @@
 """Idempotent per-micro-batch outputs for ``foreachBatch``.
 
-Each output of micro-batch N goes to a new folder ``<root>/group=G/batch=N-<id>``. A folder counts
-only once its write job has committed (``_SUCCESS``), and a committed batch is never written
-again: when Spark replays batch N after a failure, the outputs it already committed are
-skipped, and a half-written attempt is left unread while a new attempt is written. Since a replayed batch holds the same input
-(its offsets are in the checkpoint), every message is counted exactly once, and readers only
-ever see whole micro-batches.
+Each output of micro-batch N goes to a new folder ``<root>/group=G/batch=N-<id>``. A folder
+counts only once its write job has committed (``_SUCCESS``), and a committed batch is never
+written again: when Spark replays batch N after a failure, the outputs it already committed
+are skipped, and a half-written attempt is left unread while a new attempt is written. Since
+a replayed batch holds the same input (its offsets are in the checkpoint), every message is
+counted exactly once, and readers only ever see whole micro-batches.
 """
 
 from __future__ import annotations
