@@ -84,3 +84,14 @@ def test_yearly_extract_writes_one_folder_per_year(spark, sf01):
     assert years <= {str(y) for y in range(2015, 2025)}
     assert dict(out.schema.fields and [(f.name, f.dataType.simpleString()) for f in out.schema.fields])["year"] == "string"
     assert out.where(F.col("mag").try_cast("double") < 4.0).count() == 0
+
+
+def test_batch_layer_job_twice_keeps_one_copy(spark, tmp_path, scratch, capsys):
+    folder = str(tmp_path / "exports")
+    _write_exports(folder)
+    first = batch.batch_layer_job(spark, folder, table_name="made_up_batch_view", table_root=f"{scratch}/v")
+    second = batch.batch_layer_job(spark, folder, table_name="made_up_batch_view", table_root=f"{scratch}/v")
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
+    assert spark.table("made_up_batch_view").count() == 2
+    shown = capsys.readouterr().out
+    assert "Indonesia" in shown and "Chile" in shown
