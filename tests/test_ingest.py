@@ -95,3 +95,13 @@ def test_coercion_examples(spark):
     assert got[1] == (2023, 2020.0) and got[2] == (2019, 5.0) and got[3] == (2021, 4.0)
     assert got[4] == (None, None) and got[5] == (0, 0.0) and got[6][0] == 7 and got[6][1] is None
     assert not any(isinstance(v, float) and math.isinf(v) for v, _ in got.values() if v is not None)
+
+
+def test_publish_with_a_stable_id_happens_once(spark, scratch):
+    validated = validate_submissions(_posts(spark))
+    topic = f"{scratch}/topic"
+    messages = encode_events_json(validated).select("value")
+    assert publish_messages(messages, topic, publish_id="posts-2025-01-01") == "posts-2025-01-01"
+    publish_messages(messages, topic, publish_id="posts-2025-01-01")
+    assert read_published(spark, topic, "posts-2025-01-01").count() == 5
+    assert spark.read.parquet(topic).count() == 5

@@ -29,8 +29,14 @@ def publish_messages(messages: DataFrame, topic_dir: str, publish_id: str | None
     """Append one message per row of ``messages`` (a ``value`` column) to a file topic.
 
     Messages already on the topic stay. Returns the id under which this run's messages were
-    written, so they can be read back apart from earlier ones.
+    written, so they can be read back apart from earlier ones. A caller that names the run
+    with a stable ``publish_id`` (say, the submission batch it publishes) can repeat the call
+    after a failure: when the topic already holds messages with that id, nothing is added.
     """
+    spark = messages.sparkSession
+    if publish_id is not None and fs.exists(spark, topic_dir):
+        if not read_published(spark, topic_dir, publish_id).limit(1).isEmpty():
+            return publish_id
     publish_id = publish_id or uuid.uuid4().hex
     (messages.select(F.col("value").cast("string").alias("value"),
                      F.current_timestamp().alias("published_at"),
