@@ -105,3 +105,12 @@ def test_publish_with_a_stable_id_happens_once(spark, scratch):
     publish_messages(messages, topic, publish_id="posts-2025-01-01")
     assert read_published(spark, topic, "posts-2025-01-01").count() == 5
     assert spark.read.parquet(topic).count() == 5
+
+
+def test_repeated_ingest_run_adds_nothing(spark, sf01, scratch):
+    subs_df = spark.read.parquet(f"{sf01}/quake_submissions.parquet")
+    first, pid = ingest.ingest(subs_df, f"{scratch}/topic", f"{scratch}/outcome")
+    again, pid2 = ingest.ingest(subs_df, f"{scratch}/topic", f"{scratch}/outcome")
+    assert pid == pid2
+    assert spark.read.parquet(f"{scratch}/topic").count() == first.where("accepted").count()
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tremorlake import workspace
 from tremorlake.operators import submissions as subs
+from tremorlake.sources import stored
 from tremorlake.sources.tables import SUBMISSIONS, read_table
 from tremorlake.sources.topic import publish_messages, read_published
 
@@ -32,17 +33,24 @@ def submission_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return subs.submission_counts(validate_submissions(spark, data_dir))
 
 
-def ingest(submissions: DataFrame, topic_dir: str, outcome_dir: str) -> tuple[DataFrame, str]:
+def ingest(submissions: DataFrame, topic_dir: str, outcome_root: str) -> tuple[DataFrame, str]:
     """Validate submissions, store each verdict, and append the accepted messages to the topic.
 
-    The verdicts are written once to ``outcome_dir``, which cuts the lineage: the topic append
-    and the returned table both read that written table rather than validating twice.
-    Returns the verdict table and the id of this run's messages on the topic.
+    The verdicts are written once, as a committed version under ``outcome_root``, which cuts
+    the lineage: the topic append and the returned table both read that written table rather
+    than validating twice. The messages are published under the verdict version's name, so a
+    run repeated after a failure reuses the committed verdicts and adds no message twice.
+    Returns the verdict table and the id of the run's messages on the topic.
     """
     spark = submissions.sparkSession
-    subs.ingest_outcome(subs.validate_submissions(submissions)).write.mode("errorifexists").parquet(outcome_dir)
-    outcome = spark.read.parquet(outcome_dir)
-    publish_id = publish_messages(outcome.where(F.col("accepted")).select("value"), topic_dir)
+    latest = stored.latest_version(spark, outcome_root)
+    if latest is None:
+        folder = stored.write_version(subs.ingest_outcome(subs.validate_submissions(submissions)), outcome_root)
+    else:
+        folder = latest[1]
+    outcome = spark.read.parquet(folder)
+    publish_id = folder.rstrip("/").rsplit("/", 1)[-1]
+    publish_messages(outcome.where(F.col("accepted")).select("value"), topic_dir, publish_id)
     return outcome, publish_id
 
 
