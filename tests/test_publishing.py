@@ -42,3 +42,21 @@ def test_uncommitted_batch_is_not_read(spark, scratch):
         rows.write.parquet(f"{root}/group=000000/batch=1-halfdone")
     got, last = read_batches(spark, root, COUNTER_SCHEMA)
     assert got.count() == 1 and last == 0
+
+
+def test_versions_commit_even_when_markers_are_off_by_default(spark, scratch):
+    root = f"{scratch}/serving"
+    rows = spark.createDataFrame([("A_1", "A", "1", 1, 1.0, 1.0, 0)], SERVING_SCHEMA)
+    with _no_success_marker(spark):
+        publish_version(rows, root, SERVING_SCHEMA)
+        assert read_latest(spark, root, SERVING_SCHEMA).count() == 1
+
+
+def test_stream_batches_commit_even_when_markers_are_off_by_default(spark, sf01, scratch):
+    from tremorlake.operators.counters import live_counters
+    from tremorlake.schemas import MESSAGE_SCHEMA
+    from tremorlake.sources.topic import topic_stream
+    from tremorlake.streaming.speed_layer import catch_up
+    with _no_success_marker(spark):
+        got = catch_up(spark, topic_stream(spark, f"{sf01}/quake_messages.parquet", MESSAGE_SCHEMA), f"{scratch}/t")
+        assert got.count() == live_counters(spark.read.parquet(f"{sf01}/quake_messages.parquet")).count()

@@ -56,6 +56,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
+# Writer option that makes a write job leave its ``_SUCCESS`` marker whatever the cluster's
+# default, since readers count a folder only once the marker is there.
+COMMIT_MARKER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
+
 def committed_attempts(spark: SparkSession, root: str, prefix: str) -> dict[int, str]:
     """Committed write attempts under ``root`` named ``<prefix><number>-<id>``, by number.
 

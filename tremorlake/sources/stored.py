@@ -50,7 +50,7 @@ def write_version(df: DataFrame, root: str, fmt: str = "parquet") -> str:
     """
     latest = latest_version(df.sparkSession, root)
     target = f"{root.rstrip('/')}/{_attempt(VERSION_PREFIX, (latest[0] if latest else 0) + 1)}"
-    df.write.mode("errorifexists").format(fmt).save(target)
+    df.write.mode("errorifexists").options(**fs.COMMIT_MARKER).format(fmt).save(target)
     return target
 
 

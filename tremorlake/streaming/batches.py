@@ -53,7 +53,8 @@ class BatchFolderWriter:
         batch.persist()
         try:
             for root, make in pending:
-                make(batch).write.mode("errorifexists").parquet(new_batch_folder(root, batch_id))
+                (make(batch).write.mode("errorifexists").options(**fs.COMMIT_MARKER)
+                 .parquet(new_batch_folder(root, batch_id)))
         finally:
             batch.unpersist()
 

@@ -67,7 +67,8 @@ def seed_counters(table: str, counters: DataFrame) -> None:
     spark = counters.sparkSession
     if latest_base(spark, table) is not None:
         raise ValueError(f"counter table {table} already has a base; seed only a new table")
-    counters.select(*COUNTER_COLUMNS).write.mode("errorifexists").parquet(_new_base(table, SEED))
+    (counters.select(*COUNTER_COLUMNS).write.mode("errorifexists").options(**fs.COMMIT_MARKER)
+     .parquet(_new_base(table, SEED)))
 
 
 def read_counters(spark: SparkSession, table: str) -> DataFrame:
@@ -95,7 +96,7 @@ def compact_counters(spark: SparkSession, table: str) -> int | None:
     parts = [deltas.select(*COUNTER_COLUMNS)]
     if base is not None:
         parts.insert(0, spark.read.schema(COUNTER_SCHEMA).parquet(base[1]))
-    add_counters(*parts).write.mode("errorifexists").parquet(_new_base(table, last))
+    add_counters(*parts).write.mode("errorifexists").options(**fs.COMMIT_MARKER).parquet(_new_base(table, last))
     return last
 
 
