@@ -10,6 +10,7 @@ from tremorlake.operators import lookup
 from tremorlake.operators.serving import cells_to_rows, speed_cells_to_rows
 from tremorlake.plans.speed import live_counter_rows
 from tremorlake.sources.tables import REQUESTS, SERVING_SNAPSHOT, STORE_CELLS, read_table
+from tremorlake.streaming.counter_table import open_counters
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,12 +49,12 @@ def merge_with_fallback(requests: DataFrame, serving: DataFrame, open_counters,
 def merge_batch_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bulk merge when the live counter table cannot be read.
 
-    The live table is opened at a location that holds no table, so opening fails and the
-    merge continues from the batch side alone.
+    The live table is opened at a location the speed layer has never written, so opening
+    fails, a warning is logged, and the merge answers from the batch side alone.
     """
-    missing = f"{data_dir.rstrip('/')}/no_live_counter_table.parquet"
+    never_written = workspace.fresh_dir(spark, "speed-table")
     return merge_with_fallback(_requests(spark, data_dir), _serving(spark, data_dir),
-                               lambda: spark.read.parquet(missing))
+                               lambda: open_counters(spark, never_written))
 
 
 def merged_all_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -103,3 +103,11 @@ def compact_counters(spark: SparkSession, table: str) -> int | None:
 def read_rejects(spark: SparkSession, table: str, schema) -> DataFrame:
     rows, _ = read_batches(spark, rejects_root(table), schema)
     return rows
+
+
+def open_counters(spark: SparkSession, table: str) -> DataFrame:
+    """The current totals of a counter table that must exist; a location the speed layer
+    never wrote to raises ``FileNotFoundError`` instead of reading as empty."""
+    if not fs.exists(spark, table):
+        raise FileNotFoundError(f"no live counter table at {table}")
+    return read_counters(spark, table)
