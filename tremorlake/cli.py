@@ -48,7 +48,9 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     if args.list or not args.job:
-        print("\n".join(sorted(JOBS)))
+        for name in sorted(JOBS):
+            doc = " ".join((JOBS[name].__doc__ or "").strip().split("\n\n")[0].split())
+            print(f"{name:26s} {doc}".rstrip())
         return 0
     if not (args.tables and args.output):
         parser.error("give the table folder and the output folder")

@@ -33,18 +33,22 @@ def region_year_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of valid catalog events per region and year, repeats included."""
     return stats.region_year_measure(_catalog(spark, data_dir), "num_quakes")
 
 
 def mean_magnitude(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean magnitude of valid catalog events per region and year."""
     return stats.region_year_measure(_catalog(spark, data_dir), "avg_mag")
 
 
 def max_magnitude(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest magnitude of valid catalog events per region and year."""
     return stats.region_year_measure(_catalog(spark, data_dir), "max_mag")
 
 
 def count_strong_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of valid catalog events of magnitude 5.0 or more per region and year."""
     return stats.region_year_measure(_catalog(spark, data_dir), "num_strong_quakes")
 
 
@@ -54,43 +58,52 @@ def filter_named_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_region_years(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 region-year rows of the batch view with the most quakes."""
     return ranking.top_region_years(region_year_stats(spark, data_dir))
 
 
 def derive_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The year text of each catalog row: the first four characters of its time."""
     raw = _catalog(spark, data_dir)
     return raw.select(*ROW_ID, year_expr(F.col("event_time")).alias("year"))
 
 
 def derive_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region of each catalog row: the trimmed text after the last comma of its place."""
     raw = _catalog(spark, data_dir)
     return raw.select(*ROW_ID, region_expr(F.col("place")).alias("region"))
 
 
 def cast_magnitude(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric magnitude of each catalog row, null when the text is not a number."""
     raw = _catalog(spark, data_dir)
     return raw.select(*ROW_ID, cast_mag_expr(F.col("mag")).alias("mag"))
 
 
 def drop_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog without repeated header lines and rows that have no time."""
     return clean.drop_header_rows(_catalog(spark, data_dir))
 
 
 def enrich_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Catalog rows reduced to time, year text, numeric magnitude and region."""
     return clean.enrich_events(_catalog(spark, data_dir), keep=ROW_ID)
 
 
 def filter_valid_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched catalog rows with a magnitude and a four-digit year."""
     return clean.filter_valid_events(clean.enrich_events(_catalog(spark, data_dir), keep=ROW_ID))
 
 
 def composite_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enriched catalog rows with their serving key, region + '_' + year."""
     enriched = clean.enrich_events(_catalog(spark, data_dir), keep=ROW_ID)
     return enriched.select(*ROW_ID, "region", "year",
                            key_expr(F.col("region"), F.col("year")).alias("region_year"))
 
 
 def catalog_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every catalog row the batch view leaves out, with the first reason that excludes it."""
     return clean.catalog_rejects(_catalog(spark, data_dir), keep=ROW_ID)
 
 

@@ -18,18 +18,22 @@ def _submissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each posted report accepted or rejected, with the values read and the failing field."""
     return subs.validate_submissions(_submissions(spark, data_dir))
 
 
 def coerce_submission_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leading integer of each report's year and the leading number of its magnitude."""
     return subs.coerce_submission_numbers(_submissions(spark, data_dir))
 
 
 def encode_events_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One three-member JSON event message per accepted report."""
     return subs.encode_events_json(validate_submissions(spark, data_dir))
 
 
 def submission_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live counters the accepted reports alone would produce, per region_year."""
     return subs.submission_counts(validate_submissions(spark, data_dir))
 
 

@@ -22,14 +22,17 @@ def _serving(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lookup request, accepted when region and year are non-empty, with its key."""
     return lookup.validate_requests(_requests(spark, data_dir))
 
 
 def batch_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The serving row of each accepted request's exact key, with whether one was found."""
     return lookup.batch_lookup(_requests(spark, data_dir), _serving(spark, data_dir))
 
 
 def speed_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live counters of each accepted request's exact key, null when it has none."""
     return lookup.speed_lookup(_requests(spark, data_dir), live_counter_rows(spark, data_dir))
 
 

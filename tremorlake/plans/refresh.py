@@ -35,4 +35,5 @@ def refresh_and_report(spark: SparkSession, data_dir: str, work_dir: str) -> Dat
 
 
 def lambda_refresh_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild and publish the batch view, catch the live layer up, and report every request."""
     return refresh_and_report(spark, data_dir, workspace.fresh_dir(spark, "refresh"))
