@@ -35,7 +35,9 @@ def test_decode_matches_python_json(spark, data_root, scale):
 def test_stream_counters_match_python_count(spark, data_root, scale):
     data_dir = f"{data_root}/{scale}"
     expected = counters(r["value"] for r in _values(data_dir))
-    assert _as_dict(speed.stream_counter_sink(spark, data_dir)) == expected
+    got = _as_dict(speed.stream_counter_sink(spark, data_dir))
+    assert got == expected
+    assert all(0 <= strong <= total for total, strong in got.values())
     assert _as_dict(speed.live_counter_rows(spark, data_dir)) == expected
 
 
