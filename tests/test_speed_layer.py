@@ -169,3 +169,33 @@ def test_compaction_while_streaming_keeps_the_totals(spark, sf01, scratch):
     query.awaitTermination()
     assert latest_base(spark, table)[0] == 3
     assert _as_dict(read_counters(spark, table)) == _as_dict(live_counters(messages))
+
+
+def test_reads_while_running_see_whole_batches(spark, sf01, scratch):
+    import time
+    from tremorlake.streaming.speed_layer import start_speed_layer, stop_when_idle
+    messages = spark.read.parquet(f"{sf01}/quake_messages.parquet")
+    topic, table = f"{scratch}/topic", f"{scratch}/table"
+    ids = [r.msg_id for r in messages.select("msg_id").orderBy("msg_id").collect()]
+    cuts = [ids[i * len(ids) // 4] for i in range(4)] + [ids[-1] + 1]
+    prefix_totals = {0}
+    running = 0
+    for lo, hi in zip(cuts, cuts[1:]):
+        chunk = messages.where((F.col("msg_id") >= lo) & (F.col("msg_id") < hi))
+        chunk.coalesce(1).write.mode("append").parquet(topic)
+        running += live_counters(chunk).agg(F.sum("num_quakes")).first()[0]
+        prefix_totals.add(running)
+    query = start_speed_layer(topic_stream(spark, topic, MESSAGE_SCHEMA, max_files_per_trigger=1), table,
+                              trigger="1 second")
+    seen = []
+    try:
+        deadline = time.monotonic() + 120
+        while time.monotonic() < deadline:
+            total = read_counters(spark, table).agg(F.sum("num_quakes")).first()[0] or 0
+            seen.append(total)
+            if total == running:
+                break
+    finally:
+        stop_when_idle(query)
+    assert set(seen) <= prefix_totals
+    assert seen == sorted(seen) and seen[-1] == running
