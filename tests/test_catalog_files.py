@@ -95,3 +95,16 @@ def test_batch_layer_job_twice_keeps_one_copy(spark, tmp_path, scratch, capsys):
     assert spark.table("made_up_batch_view").count() == 2
     shown = capsys.readouterr().out
     assert "Indonesia" in shown and "Chile" in shown
+
+
+def test_multi_line_reads_quoted_line_breaks(spark, tmp_path):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    header = _line(["time"] + CATALOG_COLUMNS[1:])
+    # A made-up export line whose quoted place spans two lines.
+    row = _line(_row("2021-05-05T00:00:00.000Z", "5.1", "Near the coast,\nSouth Isle"))
+    (folder / "quakes_2021_00000.csv").write_text(header + "\n" + row + "\n", encoding="utf-8")
+    whole = read_catalog_csv(spark, str(folder), multi_line=True).collect()
+    assert len(whole) == 1 and whole[0].place == "Near the coast,\nSouth Isle"
+    view = region_year_stats(read_catalog_csv(spark, str(folder), multi_line=True)).collect()
+    assert [(r.region, r.year, r.num_strong_quakes) for r in view] == [("South Isle", "2021", 1)]
