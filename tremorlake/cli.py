@@ -20,6 +20,9 @@ JOBS = {
     "catalog_rejects": batch.catalog_rejects,
     "catalog_reject_summary": batch.catalog_reject_summary,
     "late_file_lines": batch.late_file_lines,
+    "region_trend": batch.region_trend,
+    "catalog_revisions": batch.catalog_revisions,
+    "strong_event_share": batch.strong_event_share,
     "yearly_extract": batch.yearly_extract,
     "serving_table_upsert": serving.serving_table_upsert,
     "serving_full_replace": serving.serving_full_replace,

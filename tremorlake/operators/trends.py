@@ -43,3 +43,26 @@ def catalog_revisions(raw: DataFrame) -> DataFrame:
         F.min_by("mag", "updated").alias("first_mag"), F.max_by("mag", "updated").alias("last_mag"))
     return (per_id.where(F.col("num_versions") > 1)
             .withColumn("mag_change", F.col("last_mag") - F.col("first_mag")))
+
+
+# Normal quantile of a two-sided 95% interval.
+Z_95 = 1.959963984540054
+
+
+def strong_event_share(view: DataFrame, z: float = Z_95) -> DataFrame:
+    """Per region over all years: quakes, strong quakes, the strong share and its Wilson score
+    interval, so regions with few events are not ranked on a noisy share alone.
+
+    The view is grouped once more by region; it is already one row per (region, year), so the
+    busiest region contributes only as many rows as it has years.
+    """
+    per_region = view.groupBy("region").agg(
+        F.sum("num_quakes").alias("num_quakes"), F.sum("num_strong_quakes").alias("num_strong_quakes"))
+    n = F.col("num_quakes").cast("double")
+    p = F.col("num_strong_quakes") / n
+    z2 = z * z
+    denominator = 1 + z2 / n
+    center = (p + z2 / (2 * n)) / denominator
+    margin = z * F.sqrt(p * (1 - p) / n + z2 / (4 * n * n)) / denominator
+    return per_region.select("region", "num_quakes", "num_strong_quakes", p.alias("strong_share"),
+                             (center - margin).alias("share_low"), (center + margin).alias("share_high"))

@@ -190,3 +190,8 @@ def region_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalog events revised after first publication, with their magnitude change."""
     return trends.catalog_revisions(_catalog(spark, data_dir))
+
+
+def strong_event_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region, the share of strong quakes over all years with a 95% confidence interval."""
+    return trends.strong_event_share(region_year_stats(spark, data_dir))
