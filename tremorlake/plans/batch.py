@@ -19,8 +19,8 @@ from tremorlake.sources.catalog_csv import read_catalog_csv, register_catalog_ta
 from tremorlake.sources.tables import CATALOG, read_table
 
 ROW_ID = ("file_name", "line_no")
-BATCH_VIEW_TABLE = "eq_stats_by_region_year"
-RAW_CATALOG_TABLE = "earthquakes_raw"
+BATCH_VIEW_TABLE = "quake_region_year_view"
+RAW_CATALOG_TABLE = "quake_catalog_raw"
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
