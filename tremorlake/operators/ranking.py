@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Number of region-year rows the batch layer reports as its top list.
 TOP_K = 20
 
 
