@@ -73,9 +73,16 @@ def _stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+# Default bounds on one micro-batch, so catching up on a long backlog runs as a series of
+# batches that fit in executor memory instead of one batch holding the whole backlog.
+MAX_FILES_PER_TRIGGER = 1000
+MAX_OFFSETS_PER_TRIGGER = 10_000_000
+
+
 def topic_stream(spark: SparkSession, path: str, schema: T.StructType = MESSAGE_SCHEMA,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream every message of a file-backed topic from the earliest file onwards."""
+                 max_files_per_trigger: int | None = MAX_FILES_PER_TRIGGER) -> DataFrame:
+    """Stream every message of a file-backed topic from the earliest file onwards, at most
+    ``max_files_per_trigger`` new files per micro-batch."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
@@ -83,7 +90,8 @@ def topic_stream(spark: SparkSession, path: str, schema: T.StructType = MESSAGE_
 
 
 def kafka_stream(spark: SparkSession, bootstrap_servers: str, topic: str,
-                 options: dict[str, str] | None = None, max_offsets_per_trigger: int | None = None,
+                 options: dict[str, str] | None = None,
+                 max_offsets_per_trigger: int | None = MAX_OFFSETS_PER_TRIGGER,
                  min_partitions: int | None = None) -> DataFrame:
     """Stream a Kafka topic from its earliest retained offset, as the message columns.
 
