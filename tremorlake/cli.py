@@ -23,6 +23,7 @@ JOBS = {
     "region_trend": batch.region_trend,
     "catalog_revisions": batch.catalog_revisions,
     "strong_event_share": batch.strong_event_share,
+    "region_year_percentiles": batch.region_year_percentiles,
     "yearly_extract": batch.yearly_extract,
     "serving_table_upsert": serving.serving_table_upsert,
     "serving_full_replace": serving.serving_full_replace,

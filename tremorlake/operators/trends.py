@@ -66,3 +66,23 @@ def strong_event_share(view: DataFrame, z: float = Z_95) -> DataFrame:
     margin = z * F.sqrt(p * (1 - p) / n + z2 / (4 * n * n)) / denominator
     return per_region.select("region", "num_quakes", "num_strong_quakes", p.alias("strong_share"),
                              (center - margin).alias("share_low"), (center + margin).alias("share_high"))
+
+
+# Sketch size of the magnitude percentiles: ranks are within 1/ACCURACY of the true rank, and
+# groups with fewer valid rows than this get exact answers.
+PERCENTILE_ACCURACY = 10000
+
+
+def region_year_percentiles(flagged: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
+    """Per (region, year), the median and 90th-percentile magnitude of valid events.
+
+    ``percentile_approx`` keeps a bounded sketch per group and merges sketches after a partial
+    aggregate, so a region holding a large share of events never gathers its values in one
+    task, unlike an exact percentile. Takes rows flagged as ``flag_valid_events`` flags them.
+    """
+    mag = F.when(F.col("valid"), F.col("mag"))
+    quantiles = F.percentile_approx(mag, [0.5, 0.9], accuracy)
+    grouped = flagged.groupBy("region", "year").agg(F.count_if("valid").alias("num_quakes"),
+                                                    quantiles.alias("q"))
+    return grouped.where(F.col("num_quakes") > 0).select(
+        "region", "year", "num_quakes", F.col("q")[0].alias("median_mag"), F.col("q")[1].alias("p90_mag"))

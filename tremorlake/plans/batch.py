@@ -195,3 +195,8 @@ def catalog_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def strong_event_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per region, the share of strong quakes over all years with a 95% confidence interval."""
     return trends.strong_event_share(region_year_stats(spark, data_dir))
+
+
+def region_year_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per region and year, the median and 90th-percentile magnitude of valid events."""
+    return trends.region_year_percentiles(clean.flag_valid_events(_catalog(spark, data_dir)))
