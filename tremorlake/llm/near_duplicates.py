@@ -35,6 +35,8 @@ SKETCH_SIZE = 64
 # A tile holds about this many documents and shingles, which bounds a task's memory.
 TILE_DOCS = 1000
 TILE_SHINGLES = 1_500_000
+# Size of the bitmap that tells which documents are compared at all: 4 MB.
+MEMBER_BITS = 1 << 25
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -111,7 +113,8 @@ def _blocks(classes: DataFrame, percent: int, k: int) -> DataFrame:
 
     Representatives without a possible partner have no row.
     """
-    postings = classes.select("rep", "n", F.explode("sketch").alias("value"))
+    # Dealt by value once, for both the counts and the join with them.
+    postings = classes.select("rep", "n", F.explode("sketch").alias("value")).repartition("value")
     shared = postings.groupBy("value").agg(F.count("*").alias("df")).where("df > 1")
     need = F.ceil(F.least("n", F.lit(k)) * F.lit(_least_shared(percent, k)))
     # Values that no other class has are the rarest of all, so dropping them shortens the prefix.
@@ -184,12 +187,39 @@ def _verified_links(docs: DataFrame, blocks: DataFrame, shingle_words: int, perc
         linked = np.flatnonzero(label != np.arange(len(ids)))
         return pa.table({"a": ids[linked], "b": ids[label[linked]]})
 
-    texts = docs.join(blocks.withColumnRenamed("rep", "id"), "id").select("id", "text", "blocks")
+    blocks = written(blocks, "blocks")
+    texts = (_likely_members(docs, blocks.select("rep")).join(blocks.withColumnRenamed("rep", "id"), "id")
+             .select("id", "text", "blocks"))
     return (texts.mapInArrow(full_sets, "rep long, hashes array<long>, blocks array<string>")
             .select("rep", "hashes", F.explode("blocks").alias("block"))
             .groupBy("block").applyInArrow(compare, "a long, b long"))
 
 
+def _likely_members(docs: DataFrame, members: DataFrame) -> DataFrame:
+    """(id, text) of the documents whose id is in ``members``, and of a few others.
+
+    Membership is looked up in a bitmap of hashed ids, whose size is fixed, so that most texts that
+    nothing is compared with stay out of the shuffle that follows.
+    """
+    def bit(column: str) -> Column:
+        return F.pmod(F.xxhash64(column), F.lit(MEMBER_BITS))
+
+    parts = (members.select((bit("rep") + 1).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part"))
+             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect())
+    bitmap = np.zeros(MEMBER_BITS // 8, dtype=np.uint8)
+    for part in parts:
+        bits = np.frombuffer(part["bits"], dtype=np.uint8)
+        bitmap[(part["part"] - 1) * len(bits):part["part"] * len(bits)] = bits
+    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = batch.column(2).to_numpy()
+            yield batch.select([0, 1]).filter(pa.array((shared.value[at >> 3] >> (at & 7) & 1).astype(bool)))
+
+    return docs.select("id", "text", bit("id").alias("bit")).mapInArrow(pick, "id long, text string")
+
+
 def similar_groups(sets: list[np.ndarray], percent: int, k: int, least_shared: float) -> np.ndarray:
     """Labels sorted hash sets so that those joined by similar pairs share a label, which is the
     index of one of them.
