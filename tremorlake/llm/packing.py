@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 WINDOW = 2048
 # Tokens packed together at a time; a task holds about this many in memory.
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 2_000_000
 LENGTH_CLASSES = 128
 # A window filled less than this is taken apart again and its pieces are cut to fit.
 LOOSE_FILL = 0.98
@@ -89,21 +89,21 @@ def packed_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
     return packed.withColumnRenamed("id", id_col)
 
 
-# Parts of a text whose ids need no more than the vocabulary's merges: visible ASCII and accented
-# Latin letters, whose lower case and composition hold no surprises.
-_PLAIN = re.compile("[!-~\u00c0-\u012f\u0131-\u017f]+")
+# Texts whose ids need no more than the vocabulary's merges: visible ASCII and accented Latin
+# letters, whose lower case and composition hold no surprises.
+_PLAIN = re.compile("[ \t-\r!-~\u00c0-\u012f\u0131-\u017f]*")
 # The vocabulary's own split of lower-cased text, for those characters.
 _TOKEN = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u017f]+|[0-9]|"
                     "[^\\sa-z0-9\u00df-\u00f6\u00f8-\u017f]+")
-KEPT_PARTS = 1_000_000  # some 200 MB at most
+KEPT_TOKENS = 250_000
 
 
 @cache
 def _encoder(tokenizer_file: str):
     """Text to token ids as little-endian unsigned 32-bit numbers, as the tokenizer gives them.
 
-    Parts between white space have the same ids whatever surrounds them, so those of parts seen
-    before are kept (a bounded number) instead of computed again.
+    A word has the same ids whatever surrounds it, so the ids of recent words are kept instead of
+    computed again: up to twice KEPT_TOKENS of them, some 100 MB.
     """
     from tokenizers import Tokenizer
 
@@ -114,33 +114,31 @@ def _encoder(tokenizer_file: str):
     # Byte-level vocabularies write a byte as itself where it is visible, else from U+0100 on.
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
     letters = {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in visible)}
-    parts: dict[bytes, bytes] = {}
-    tokens: dict[str, bytes] = {}
+    recent: dict[str, bytes] = {}
+    older: dict[str, bytes] = {}
 
     def packed(ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}I", *ids)
 
-    def token_ids(token: str) -> bytes:
-        if token not in tokens:
-            text = token if token.isascii() else token.encode().decode("latin-1").translate(letters)
-            tokens[token] = packed([t.id for t in merge(text)])
-        return tokens[token]
+    def merged(token: str) -> bytes:
+        text = token if token.isascii() else token.encode().decode("latin-1").translate(letters)
+        return packed([t.id for t in merge(text)])
 
-    def part_ids(part: bytes) -> bytes:
-        text = part.decode()
-        if _PLAIN.fullmatch(text):
-            return b"".join(map(token_ids, _TOKEN.findall(text.lower())))
-        return packed(tokenizer.encode(text, add_special_tokens=False).ids)
+    def plain_ids(text: str) -> bytes:
+        nonlocal recent, older
+        if len(recent) > KEPT_TOKENS:
+            recent, older = {}, recent
+        tokens = _TOKEN.findall(text.lower())
+        for token in set(tokens).difference(recent):
+            recent[token] = older.get(token) or merged(token)
+        return b"".join([recent[token] for token in tokens])
 
     def encode(text: str) -> bytes:
-        if len(parts) > KEPT_PARTS:
-            parts.clear()
-            tokens.clear()
-        split = text.encode().split()
-        for part in set(split):
-            if part not in parts:
-                parts[part] = part_ids(part)
-        return b"".join([parts[part] for part in split])
+        if _PLAIN.fullmatch(text):
+            return plain_ids(text)
+        return b"".join(plain_ids(part.decode()) if _PLAIN.fullmatch(part.decode())
+                        else packed(tokenizer.encode(part.decode(), add_special_tokens=False).ids)
+                        for part in text.encode().split())
 
     return encode
 
@@ -224,7 +222,8 @@ def non_negative_least_squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
             break
         basis.append(best)
         while basis:
-            part = np.linalg.lstsq(a[:, basis], b, rcond=None)[0]
+            own = a[:, basis]
+            part = np.linalg.solve(own.T @ own + 1e-9 * np.eye(len(basis)), own.T @ b)
             if part.min() > 0:
                 x[:] = 0
                 x[basis] = part
