@@ -37,14 +37,19 @@ def _variant_as(member: Column, type_name: str) -> Column:
 
 
 def parse_event(value: Column) -> Column:
-    """First step of decoding: the three members as variants, and the object's member names.
+    """First step of decoding: the three members as variants, the object's member names, and
+    whether the whole text is one JSON value. Parsers stop behind the first value; wrapped in a
+    list and in an object, text that follows it shows.
 
     Kept as its own column so the text is parsed once per message; ``event_from_parsed``
     then reads every field from it.
     """
     members = F.from_json(value, ", ".join(f"{m} VARIANT" for m in EVENT_MEMBERS),
                           STRICT_JSON_OPTIONS)
-    return F.struct(members.alias("members"), F.json_object_keys(value).alias("keys"))
+    whole = ((F.json_array_length(F.concat(F.lit("["), value, F.lit("]"))) == 1)
+             & F.json_object_keys(F.concat(F.lit('{"m":'), value, F.lit("}"))).isNotNull())
+    return F.struct(members.alias("members"), F.json_object_keys(value).alias("keys"),
+                    F.coalesce(whole, F.lit(False)).alias("whole"))
 
 
 def event_from_parsed(parsed: Column) -> Column:
@@ -52,13 +57,13 @@ def event_from_parsed(parsed: Column) -> Column:
 
     A member is kept only with the right JSON type: region a string, year an integer literal
     within signed 32 bits, magnitude a number finite as a double. An object naming one of
-    the three members more than once gives null for all three.
+    the three members more than once, or with text behind it, gives null for all three.
     """
     keys = parsed.getField("keys")
     repeated = F.lit(False)
     for name in EVENT_MEMBERS:
         repeated = repeated | ((F.size(keys) - F.size(F.array_remove(keys, name))) > 1)
-    usable = ~F.coalesce(repeated, F.lit(False))
+    usable = parsed.getField("whole") & ~F.coalesce(repeated, F.lit(False))
 
     members = parsed.getField("members")
     region_v, year_v, mag_v = (members.getField(m) for m in EVENT_MEMBERS)

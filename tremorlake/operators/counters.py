@@ -36,10 +36,11 @@ def split_messages(messages: DataFrame, keep: tuple[str, ...] = ("msg_id",)) ->
 
 def count_by_key(events: DataFrame, threshold: float = STRONG_THRESHOLD) -> DataFrame:
     """Counts per region_year of accepted events; an empty region or a short year still keys."""
-    return (events.where(F.col("accepted"))
-            .groupBy(composite_key(F.col("region"), F.col("year")).alias("region_year"))
-            .agg(F.count(F.lit(1)).alias("num_quakes"),
-                 F.count_if(F.col("magnitude") >= F.lit(threshold)).alias("num_strong_quakes")))
+    # Counted by flag: a filter would be pushed below the parsing and repeat it for every field.
+    return (events.groupBy(composite_key(F.col("region"), F.col("year")).alias("region_year"))
+            .agg(F.count_if("accepted").alias("num_quakes"),
+                 F.count_if(F.col("accepted") & (F.col("magnitude") >= F.lit(threshold))).alias("num_strong_quakes"))
+            .where(F.col("num_quakes") > 0))
 
 
 def live_counters(messages: DataFrame, threshold: float = STRONG_THRESHOLD) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tremorlake.functions.catalog import cast_magnitude
@@ -35,7 +35,8 @@ def catalog_revisions(raw: DataFrame) -> DataFrame:
     formatted and so orders as time does.
     """
     rows = drop_header_rows(raw).where(F.col("id").isNotNull() & F.col("updated").isNotNull())
-    versions = (rows.select("id", "updated", cast_magnitude(F.col("mag")).alias("mag"))
+    # Dealt by id first, so that both aggregates find their rows in place.
+    versions = (rows.select("id", "updated", cast_magnitude(F.col("mag")).alias("mag")).repartition("id")
                 .groupBy("id", "updated").agg(F.max("mag").alias("mag")))
     per_id = versions.groupBy("id").agg(
         F.count(F.lit(1)).alias("num_versions"),
@@ -68,21 +69,16 @@ def strong_event_share(view: DataFrame, z: float = Z_95) -> DataFrame:
                              (center - margin).alias("share_low"), (center + margin).alias("share_high"))
 
 
-# Sketch size of the magnitude percentiles: ranks are within 1/ACCURACY of the true rank, and
-# groups with fewer valid rows than this get exact answers.
-PERCENTILE_ACCURACY = 10000
-
-
-def region_year_percentiles(flagged: DataFrame, accuracy: int = PERCENTILE_ACCURACY) -> DataFrame:
+def region_year_percentiles(flagged: DataFrame) -> DataFrame:
     """Per (region, year), the median and 90th-percentile magnitude of valid events.
 
-    ``percentile_approx`` keeps a bounded sketch per group and merges sketches after a partial
-    aggregate, so a region holding a large share of events never gathers its values in one
-    task, unlike an exact percentile. Takes rows flagged as ``flag_valid_events`` flags them.
+    Both are magnitudes that occur: the smallest one that at least that share of the group's
+    events doesn't exceed. The aggregate counts equal magnitudes together, so a group takes memory
+    by its distinct magnitudes, not by its events. Takes rows flagged as ``flag_valid_events`` does.
     """
-    mag = F.when(F.col("valid"), F.col("mag"))
-    quantiles = F.percentile_approx(mag, [0.5, 0.9], accuracy)
-    grouped = flagged.groupBy("region", "year").agg(F.count_if("valid").alias("num_quakes"),
-                                                    quantiles.alias("q"))
-    return grouped.where(F.col("num_quakes") > 0).select(
-        "region", "year", "num_quakes", F.col("q")[0].alias("median_mag"), F.col("q")[1].alias("p90_mag"))
+    def percentile(share: float) -> Column:
+        return F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY CASE WHEN valid THEN mag END)")
+
+    grouped = flagged.groupBy("region", "year").agg(
+        F.count_if("valid").alias("num_quakes"), percentile(0.5).alias("median_mag"), percentile(0.9).alias("p90_mag"))
+    return grouped.where(F.col("num_quakes") > 0)

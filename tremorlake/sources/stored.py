@@ -64,13 +64,18 @@ def overwrite_table(df: DataFrame, name: str, root: str, fmt: str = "orc") -> Da
 
     The rows go to a new version folder under ``root`` and the external table ``name`` is
     then pointed at it, so readers switch from the old content to the new at once and no
-    earlier file is deleted. A managed table of that name is refused rather than dropped.
+    earlier file is deleted; only a change of columns makes the table anew. A managed table of that name is refused rather than dropped.
     """
     spark = df.sparkSession
     folder = write_version(df, root, fmt)
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType.upper() != "EXTERNAL":
             raise ValueError(f"{name} is a managed table; store the view under another name")
+        if spark.table(name).schema == df.schema:
+            location = folder.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {name} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
         spark.sql(f"DROP TABLE {name}")
     spark.catalog.createTable(name, path=folder, source=fmt, schema=df.schema)
     return spark.table(name)
@@ -81,5 +86,6 @@ def write_by_year(df: DataFrame, folder: str, schema: T.StructType, fmt: str = "
 
     The schema keeps ``year`` as text when it is read back from the folder names.
     """
-    df.write.mode("errorifexists").format(fmt).partitionBy("year").save(folder)
+    # Rows of a year are brought together, and large years split, so files don't multiply by tasks.
+    df.hint("rebalance", "year").write.mode("errorifexists").format(fmt).partitionBy("year").save(folder)
     return df.sparkSession.read.schema(schema).format(fmt).load(folder)

@@ -31,18 +31,17 @@ def publish_messages(messages: DataFrame, topic_dir: str, publish_id: str | None
     Messages already on the topic stay. Returns the id under which this run's messages were
     written, so they can be read back apart from earlier ones. A caller that names the run
     with a stable ``publish_id`` (say, the submission batch it publishes) can repeat the call
-    after a failure: when the topic already holds messages with that id, nothing is added.
+    after a failure: only messages that the run hasn't put on the topic yet are added, equal
+    ones as often as they are missing.
     """
     spark = messages.sparkSession
+    run = publish_id or uuid.uuid4().hex
+    rows = messages.select(F.col("value").cast("string").alias("value"))
     if publish_id is not None and fs.exists(spark, topic_dir):
-        if not read_published(spark, topic_dir, publish_id).limit(1).isEmpty():
-            return publish_id
-    publish_id = publish_id or uuid.uuid4().hex
-    (messages.select(F.col("value").cast("string").alias("value"),
-                     F.current_timestamp().alias("published_at"),
-                     F.lit(publish_id).alias("publish_id"))
-     .write.mode("append").parquet(topic_dir))
-    return publish_id
+        rows = rows.exceptAll(read_published(spark, topic_dir, publish_id))
+    rows = rows.select("value", F.current_timestamp().alias("published_at"), F.lit(run).alias("publish_id"))
+    rows.write.mode("append").parquet(topic_dir)
+    return run
 
 
 def read_published(spark: SparkSession, topic_dir: str, publish_id: str) -> DataFrame:
