@@ -184,7 +184,7 @@ def pseudo_likelihood(docs: DataFrame, network: WindowNetwork, id_col: str = "do
                 total = np.bincount(found.doc, network.log_probabilities(context, target), minlength=chunk.rows)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(chunk.first, chunk.rows), pa.array(found.counts, pa.int64()),
-                    pa.array(total)], ["id", "n_words", "log_likelihood"])
+                    pa.array(total, pa.float64())], ["id", "n_words", "log_likelihood"])
 
     kind = docs.schema["id"].dataType.simpleString()
     return (docs.mapInArrow(score, f"id {kind}, n_words long, log_likelihood double")
