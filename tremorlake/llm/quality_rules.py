@@ -122,11 +122,14 @@ def judged_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                    .withColumn("base_failed", failed)
                    .withColumns({name: F.when(~F.col("base_failed"), make()) for name, (make, _) in STATISTICS.items()}),
                    "statistics")
-    groups = _group_names(rows)
+    groups = written(_group_names(rows), "groups")
     named = rows.join(groups, ["lang", "source"])
     shape = _robust_shapes(named.where("NOT base_failed").select("group", *_X))
+    # One join of all rows with a written table of known size: Spark sends it to every task if it is
+    # small, and splits frequent sources otherwise.
+    parameters = written(groups.join(shape, "group", "left"), "parameters")
     distance = F.when(~F.col("base_failed"), _distance() / F.col("scale"))
-    return (named.join(shape, "group", "left").withColumn("distance", distance)
+    return (rows.join(parameters, ["lang", "source"]).withColumn("distance", distance)
             .select(F.col("id").alias(id_col), *counts, "base_failed", "distance", *(["carried"] if carried else []),
                     (~F.col("base_failed") & F.coalesce(F.col("distance") <= cutoff, F.lit(True))).alias("kept")))
 
