@@ -92,8 +92,9 @@ def _swept(places: DataFrame, segments: DataFrame) -> DataFrame:
                            F.lit(None).cast(segments.schema["top"].dataType).alias("top"), "host", "path")
     events = events.unionByName(segments.withColumns({
         "kind": F.lit(0), "host": F.lit(None).cast("string"), "path": F.lit(None).cast("string")}))
-    # Written, so that every later step sees the same ranges.
-    ranges = written(events.repartitionByRange("key").withColumn("range", F.spark_partition_id()), "keys")
+    # Places under one domain can share a key, as all start pages do. The host, null for segments, spreads
+    # them over ranges after the segment that they lie in. Written, so that later steps see the same ranges.
+    ranges = written(events.repartitionByRange("key", "host").withColumn("range", F.spark_partition_id()), "keys")
     before = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
     entering = (ranges.groupBy("range").agg(F.max_by("top", F.when(F.col("kind") == 0, F.col("key"))).alias("final"))
                 .select("range", F.last("final", True).over(before).alias("entering")))
