@@ -82,6 +82,9 @@ def packed_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
                 if held >= block_tokens:
                     yield flush()
                     held = 0
+            # Freed memory goes back to the machine before the next batch is read.
+            batch = text = None
+            pa.default_memory_pool().release_unused()
         if names:
             yield flush()
 

@@ -1,7 +1,7 @@
 """Vectorised word and word-window hashing over Arrow string columns.
 
-Python-side operators share these helpers. Texts are handled as raw UTF-8 bytes in numpy, a few
-megabytes at a time, so memory stays bounded however many or long the texts of a batch are, and
+Python-side operators share these helpers. Texts are handled as raw UTF-8 bytes in numpy, part
+of a megabyte at a time, so memory stays bounded however many or long the texts of a batch are, and
 no Python object is made per word. Hashes are 64 bits wide and equal in every process.
 """
 
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 
 _MIX_1, _MIX_2 = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -100,6 +100,8 @@ def chunks(texts: pa.Array, lower: bool = False, max_bytes: int = CHUNK_BYTES) -
         part = data[offsets[i]:offsets[j]]
         yield Chunk(i, LOWER[part] if lower else part, offsets[i:j + 1] - offsets[i])
         i = j
+    # Python workers live on between tasks; what earlier batches took goes back to the machine.
+    pa.default_memory_pool().release_unused()
 
 
 def find_words(chunk: Chunk, word_bytes: np.ndarray) -> Words:
