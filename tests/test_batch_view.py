@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from tremorlake.operators.clean import catalog_rejects, enrich_events
 from tremorlake.operators.ranking import top_region_years
-from tremorlake.operators.stats import region_year_stats, region_year_stats_after_grouping
+from tremorlake.operators.stats import (
+    mean_magnitude_measure, region_year_stats, region_year_stats_after_grouping,
+)
 from tremorlake.schemas import CATALOG_COLUMNS
 
 # Made-up catalog lines: [event_time, mag, place, what the row tests].
@@ -109,3 +111,14 @@ def test_flagship_plan_shuffles_once_and_prunes_columns(spark, sf01):
     assert "ReadSchema: struct<event_time:string,mag:string,place:string>" in scan
     assert "IsNotNull(event_time)" in scan and "Not(EqualTo(event_time,time))" in scan
     assert "partial_count" in plan
+
+
+def test_mean_does_not_depend_on_partitioning(spark):
+    values = [(i % 7, (i * 37 % 900) / 100) for i in range(5000)] + [(7, float("nan")), (7, 1.0), (8, 1e300), (9, None)]
+    events = spark.createDataFrame(values, "k int, mag double")
+    found = [{r.k: repr(r.avg_mag) for r in events.repartition(n).groupBy("k").agg(mean_magnitude_measure()).collect()}
+             for n in (3, 11)]
+    assert found[0] == found[1]
+    assert (found[0][7], found[0][8], found[0][9]) == ("nan", "1e+300", "None")
+    own = [round(m * 100) for k, m in values if k == 0]
+    assert abs(float(found[0][0]) - sum(own) / 100 / len(own)) < 1e-12

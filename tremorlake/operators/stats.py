@@ -27,9 +27,17 @@ def count_events_measure() -> Column:
     return F.count(F.lit(1)).alias("num_quakes")
 
 
-def mean_magnitude_measure(mag: str = "mag") -> Column:
-    """Arithmetic mean, stored unrounded; a NaN makes it NaN."""
-    return F.avg(F.col(mag)).alias("avg_mag")
+def mean_magnitude_measure(mag: str | Column = "mag") -> Column:
+    """Arithmetic mean, stored unrounded; a NaN makes it NaN.
+
+    Magnitudes with at most six decimals are summed as decimals, so the mean doesn't depend on how
+    rows are partitioned. A group with any other value gets the average of doubles.
+    """
+    value = F.col(mag) if isinstance(mag, str) else mag
+    exact = value.cast("double").try_cast("decimal(18,6)")
+    inexact = F.count_if(value.isNotNull() & ~exact.cast("double").eqNullSafe(value))
+    return (F.when(inexact == 0, F.try_divide(F.sum(exact).cast("double"), F.count(value)))
+            .otherwise(F.avg(value)).alias("avg_mag"))
 
 
 def max_magnitude_measure(mag: str = "mag") -> Column:
@@ -65,7 +73,7 @@ def flagged_measures(threshold: float = STRONG_THRESHOLD) -> list[Column]:
     """The four view measures over the rows whose ``valid`` flag is set."""
     valid, mag = F.col("valid"), F.col("mag")
     return [F.count_if(valid).alias("num_quakes"),
-            F.avg(F.when(valid, mag)).alias("avg_mag"),
+            mean_magnitude_measure(F.when(valid, mag)),
             F.max(F.when(valid, mag)).alias("max_mag"),
             F.count_if(valid & (mag >= F.lit(threshold))).alias("num_strong_quakes")]
 
