@@ -59,9 +59,24 @@ def test_word_order_counts_for_the_likelihood(spark):
 
 def test_network_probabilities_sum_to_one():
     network = lm_scoring.WindowNetwork.fresh(np.arange(5, dtype=np.uint64))
-    context = np.tile([[1, 2, 3, 4]], (lm_scoring.VOCABULARY, 1))
-    p = np.exp(network.log_probabilities(context, np.arange(lm_scoring.VOCABULARY)))
+    context = np.tile([[1, 2, 3, 4]], (network.size, 1))
+    p = np.exp(network.log_probabilities(context, np.arange(network.size)))
     assert p.sum() == pytest.approx(1, abs=1e-4)
+    assert np.exp(network.spelling).sum(1) == pytest.approx(1)
+
+
+def test_every_word_has_a_likelihood_of_its_own(spark):
+    rng = random.Random(6)
+    made_up = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(400)]
+    told = made_up[:150] * 40 + made_up[150:300] * 4
+    rng.shuffle(told)
+    docs = spark.createDataFrame([(i, " ".join(told[i::66])) for i in range(66)], SCHEMA)
+    network = lm_scoring.trained_network(docs)
+    assert len(network.known) == 300
+    alone = spark.createDataFrame(list(enumerate(made_up)), SCHEMA)
+    score = [r.log_likelihood for r in lm_scoring.pseudo_likelihood(alone, network).collect()]
+    assert min(score[:150]) > max(score[150:300]) and min(score[150:300]) > max(score[300:])
+    assert len({round(x, 6) for x in score[300:]}) == 100  # words never seen are told apart by their spelling
 
 
 def test_quality_is_learned_from_labels(spark):

@@ -4,14 +4,20 @@ A small network reads the two words on either side of a position and gives a pro
 word that could stand there. A document's score is the sum of the log probabilities of its own
 words, each predicted as if it were masked. Fluent text scores high per word, word salad low.
 
+Words that are frequent enough in the corpus are leaves of a binary tree, short branches for the
+most frequent ones. The network decides at each fork between root and leaf, so a word costs the
+logarithm of the vocabulary, which grows with about the square root of the corpus. All rarer words
+share one leaf and are spelled from there, each byte given the one before it, so different words
+have probabilities of their own.
+
 The network is trained where the text lies: every task trains a copy on its own part of the corpus,
-and the copies are averaged, weighted by the words they saw.
+and the copies are averaged, each weight by how often a copy used it.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -19,95 +25,223 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.llm import words
+from tremorlake.llm.tables import written
 
-SIDE = 2          # words read on each side
-VOCABULARY = 128  # id 0 is beyond the text, then frequent words, then shared ids of all others
-OWN_IDS = 63
-HIDDEN = 32
+SIDE = 2     # words read on each side
+HIDDEN = 32  # the last unit is always 1, so its weights are biases
+# Words have a leaf from two occurrences on, and in large corpora from this part of the square root of all words.
+LEAF_SHARE = 1 / 64
 # Every document is trained on in one of the passes, at every TRAIN_STRIDE-th position, so training
 # grows with the corpus at a small part of the cost of scoring it.
 TRAIN_STRIDE = 16
 PASSES = 2
-BATCH = 256
+BATCH = 1024
+BLOCK = 256  # weights are averaged in blocks of so many rows
+EDGE = 256   # stands for the start and the end of a spelled word
+
+
+@dataclass
+class WordTree:
+    """The forks between the root and each word id, and the side taken at each (0 or 1)."""
+
+    first: np.ndarray  # where each id's forks begin in the next two
+    forks: np.ndarray
+    sides: np.ndarray
+    sizes: np.ndarray  # number of each id's forks
+    odds: np.ndarray   # log odds of side 1 at each fork, by the counts below it
+
+    @classmethod
+    def of(cls, counts: np.ndarray) -> WordTree:
+        """The tree with the fewest forks per word, by joining the two rarest parts again and again."""
+        leaves = len(counts)
+        order = np.argsort(counts, kind="stable")
+        sizes, parts, joined = counts[order].tolist(), order.tolist(), []
+        up, side = np.zeros(2 * leaves - 1, np.int64), np.zeros(2 * leaves - 1, np.int8)
+        odds = np.zeros(leaves - 1, np.float32)
+        leaf = done = 0
+        for fork in range(leaves - 1):
+            pair = []
+            for taken in (0, 1):
+                if leaf < leaves and (done >= len(joined) or sizes[leaf] <= joined[done]):
+                    part, size, leaf = parts[leaf], sizes[leaf], leaf + 1
+                else:
+                    part, size, done = leaves + done, joined[done], done + 1
+                up[part], side[part] = fork, taken
+                pair.append(size)
+            joined.append(sum(pair))
+            odds[fork] = np.log(pair[1] / pair[0])
+        owner, forks, sides = [], [], []
+        ids = at = np.arange(leaves)
+        while len(at):
+            owner.append(ids)
+            forks.append(up[at])
+            sides.append(side[at])
+            below = up[at] < leaves - 2  # the last fork is the root
+            ids, at = ids[below], leaves + up[at][below]
+        owner = np.concatenate(owner)
+        order, sizes = np.argsort(owner, kind="stable"), np.bincount(owner)
+        return cls(np.cumsum(sizes) - sizes, np.concatenate(forks)[order],
+                   np.concatenate(sides)[order].astype(np.float32), sizes, odds)
+
+    def paths(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[slice, slice, int]]]:
+        """Forks and sides of all ``ids`` in a row. These must be ordered by their number of forks; for each
+        number come the slice of ids that have it, that of their forks, and the number."""
+        sizes = self.sizes.take(ids)
+        begin = np.cumsum(sizes) - sizes
+        at = np.arange(begin[-1] + sizes[-1]) + np.repeat(self.first.take(ids) - begin, sizes)
+        low = np.flatnonzero(np.diff(sizes, prepend=0))
+        runs = [(slice(i, j), slice(begin[i], begin[i] + (j - i) * sizes[i]), sizes[i])
+                for i, j in zip(low.tolist(), [*low[1:].tolist(), len(ids)])]
+        return self.forks.take(at), self.sides.take(at), runs
 
 
 @dataclass
 class WindowNetwork:
-    """Embeddings per place and word id, summed and squashed, then a softmax over all word ids."""
+    """Word vectors, scaled by place, summed and squashed, then a decision at each fork of the tree.
+
+    Id 0 is beyond the text, then come words with a leaf of their own; the last id is all others.
+    """
 
-    frequent: np.ndarray  # hashes of words with their own id, sorted
-    places: np.ndarray    # 2 * SIDE x VOCABULARY x HIDDEN
-    bias: np.ndarray      # HIDDEN
-    out: np.ndarray       # VOCABULARY x HIDDEN
-    out_bias: np.ndarray  # VOCABULARY
+    known: np.ndarray      # hashes of words with their own leaf, sorted
+    tree: WordTree
+    spelling: np.ndarray   # log probability of each byte or the end, given the one before it or the start
+    weights: np.ndarray    # rows of HIDDEN: one for each id, fork and place, and the bias
 
     @classmethod
-    def fresh(cls, frequent: np.ndarray) -> WindowNetwork:
-        rng = np.random.default_rng(7)
-        shape = (2 * SIDE, VOCABULARY, HIDDEN)
-        return cls(np.sort(frequent), rng.normal(0, 0.1, shape).astype(np.float32), np.zeros(HIDDEN, np.float32),
-                   rng.normal(0, 0.1, shape[1:]).astype(np.float32), np.zeros(VOCABULARY, np.float32))
+    def fresh(cls, known: np.ndarray, counts: np.ndarray | None = None, others: int = 0,
+              spelled: np.ndarray | None = None) -> WindowNetwork:
+        """Starts from the frequencies of words: ``counts`` of the known ones, and of all ``others``."""
+        order = np.argsort(known)
+        counts = np.ones(len(known)) if counts is None else counts[order]
+        tree = WordTree.of(np.concatenate([[1.0], counts, [others + 1.0]]))
+        size = len(known) + 2
+        weights = np.zeros((2 * size + 2 * SIDE, HIDDEN), np.float32)
+        weights[:size] = np.random.default_rng(7).normal(0, 0.3, (size, HIDDEN))
+        weights[size:2 * size - 1, -1] = tree.odds
+        weights[2 * size - 1:-1] = np.random.default_rng(8).normal(0, 1, (2 * SIDE, HIDDEN))
+        return cls(known[order], tree, spelling_table(spelled), weights)
+
+    @property
+    def size(self) -> int:
+        """Number of word ids."""
+        return len(self.known) + 2
 
     def word_ids(self, hashes: np.ndarray) -> np.ndarray:
-        ids = (hashes % np.uint64(VOCABULARY - 1 - OWN_IDS)).astype(np.int64) + 1 + OWN_IDS
-        if len(self.frequent):
-            at = np.minimum(np.searchsorted(self.frequent, hashes), len(self.frequent) - 1)
-            own = self.frequent[at] == hashes
+        ids = np.full(len(hashes), self.size - 1)
+        if len(self.known):
+            at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+            own = self.known[at] == hashes
             ids[own] = at[own] + 1
         return ids
 
-    def hidden(self, context: np.ndarray) -> np.ndarray:
-        total = self.bias + self.places[0][context[:, 0]]
-        for place in range(1, 2 * SIDE):
-            total += self.places[place][context[:, place]]
-        return np.tanh(total)
+    def hidden(self, around: np.ndarray) -> np.ndarray:
+        """Hidden units for the vectors of neighbouring words (positions x places x HIDDEN)."""
+        units = np.tanh(np.einsum("nph,ph->nh", around, self.weights[2 * self.size - 1:-1]) + self.weights[-1])
+        units[:, -1] = 1
+        return units
 
     def log_probabilities(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
-        """Natural log of the probability of each target word between its neighbours."""
+        """Natural log of the probability of each target id between its neighbours."""
         result = np.empty(len(target), dtype=np.float64)
-        for low in range(0, len(target), 4096):
-            part = slice(low, low + 4096)
-            logits = self.hidden(context[part]) @ self.out.T + self.out_bias
-            own = logits[np.arange(len(logits)), target[part]]
-            top = logits.max(1)
-            result[part] = own - top - np.log(np.exp(logits - top[:, None]).sum(1))
+        order = np.argsort(self.tree.sizes.take(target), kind="stable")
+        for low in range(0, len(target), 2048):
+            part = order[low:low + 2048]
+            forks, sides, runs = self.tree.paths(target.take(part))
+            units = self.hidden(self.weights.take(context.take(part, axis=0), axis=0))
+            against = (1 - 2 * sides) * decisions(units, self.weights.take(self.size + forks, axis=0), runs)
+            costs = np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(against)))
+            result[part] = np.concatenate([-costs[at].reshape(-1, n).sum(1) for _, at, n in runs])
         return result
 
-    def parameters(self) -> np.ndarray:
-        """All weights as rows of HIDDEN numbers."""
-        return np.concatenate([self.places.ravel(), self.out.ravel(), self.out_bias, self.bias]).reshape(-1, HIDDEN)
+    def word_log_probabilities(self, chunk: words.Chunk, found: words.Words, context: np.ndarray,
+                               target: np.ndarray) -> np.ndarray:
+        """Natural log of the probability of each word itself, spelled if it has no leaf of its own."""
+        result = self.log_probabilities(context, target)
+        rare = np.flatnonzero(target == self.size - 1)
+        if len(rare):
+            before, after, begin = spelled_pairs(*word_bytes(chunk, found, rare))
+            result[rare] += np.add.reduceat(self.spelling[before, after], begin)
+        return result
+
+
+def decisions(units: np.ndarray, forks: np.ndarray, runs: list[tuple[slice, slice, int]]) -> np.ndarray:
+    """Log odds of side 1 at every fork of every position."""
+    return np.concatenate([np.matmul(forks[at].reshape(-1, n, HIDDEN), units[who, :, None]).ravel()
+                           for who, at, n in runs])
+
 
-    def with_parameters(self, rows: np.ndarray) -> WindowNetwork:
-        flat = rows.astype(np.float32).ravel()
-        sizes = np.cumsum([self.places.size, self.out.size, self.out_bias.size])
-        places, out, out_bias, bias = np.split(flat, sizes)
-        return WindowNetwork(self.frequent, places.reshape(self.places.shape).copy(), bias.copy(),
-                             out.reshape(self.out.shape).copy(), out_bias.copy())
+def sums_of_runs(rows: np.ndarray, begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Sums of runs of rows. Much faster than ``np.add.reduceat`` where most runs are short."""
+    total = rows.take(begin, axis=0)
+    short = sizes <= 6
+    for i in np.flatnonzero(~short).tolist():
+        total[i] = np.ones(sizes[i], np.float32) @ rows[begin[i]:begin[i] + sizes[i]]
+    for more in range(1, 6):
+        at = np.flatnonzero(short & (sizes > more))
+        total[at] += rows.take(begin[at] + more, axis=0)
+    return total
 
 
 class Trainer:
     """Adaptive gradient descent on one copy of the network."""
 
-    def __init__(self, network: WindowNetwork, rate: float = 0.3) -> None:
-        self.net, self.rate = network, rate
-        self.sums = [np.full_like(w, 1e-3) for w in (network.places, network.bias, network.out, network.out_bias)]
+    def __init__(self, network: WindowNetwork, rate: float = 0.2) -> None:
+        self.net, self.rate = replace(network, weights=network.weights.copy()), rate
+        self.sums = np.ones_like(network.weights)
+        self.seen = np.zeros(len(network.weights), np.float32)
 
     def step(self, context: np.ndarray, target: np.ndarray) -> None:
-        net, n = self.net, len(target)
-        hidden = net.hidden(context)
-        logits = hidden @ net.out.T + net.out_bias
-        error = np.exp(logits - logits.max(1, keepdims=True))
-        error /= error.sum(1, keepdims=True)
-        error[np.arange(n), target] -= 1
-        error /= n
-        back = (error @ net.out) * (1 - hidden ** 2)
-        places = np.zeros_like(net.places)
-        for place in range(2 * SIDE):
-            np.add.at(places[place], context[:, place], back)
-        slopes = (places, back.sum(0), error.T @ hidden, error.sum(0))
-        for weight, slope, seen in zip((net.places, net.bias, net.out, net.out_bias), slopes, self.sums):
-            seen += slope ** 2
-            weight -= self.rate * slope / np.sqrt(seen)
+        net, weights = self.net, self.net.weights
+        order = np.argsort(net.tree.sizes.take(target), kind="stable")
+        context, target = context.take(order, axis=0), target.take(order)
+        forks, sides, runs = net.tree.paths(target)
+        forks = forks + net.size
+        around, places = weights.take(context, axis=0), weights[2 * net.size - 1:-1]
+        units, rows = net.hidden(around), weights.take(forks, axis=0)
+        error = 1 / (1 + np.exp(-decisions(units, rows, runs))) - sides
+        back = np.concatenate([np.matmul(error[at].reshape(-1, 1, n), rows[at].reshape(-1, n, HIDDEN))[:, 0]
+                               for _, at, n in runs]) * (1 - units ** 2)
+        owner = np.repeat(np.arange(len(target)), net.tree.sizes.take(target))
+        shared = np.concatenate([np.einsum("nh,nph->ph", back, around), back.sum(0)[None]])
+        self._move(forks, lambda at: units.take(owner.take(at), axis=0) * error.take(at)[:, None])
+        slopes = (back[:, None] * places).reshape(-1, HIDDEN)
+        self._move(context.ravel(), lambda at: slopes.take(at, axis=0))
+        self._move(np.arange(2 * net.size - 1, len(weights)), lambda at: shared[at])
+
+    def _move(self, rows: np.ndarray, slopes: Callable[[np.ndarray], np.ndarray]) -> None:
+        """Moves each of ``rows`` against the sum of its slopes."""
+        order = np.argsort(rows)
+        rows = rows.take(order)
+        begin = np.flatnonzero(np.diff(rows, prepend=-1))
+        sizes = np.diff(begin, append=len(order))
+        slope, rows = sums_of_runs(slopes(order), begin, sizes), rows.take(begin)
+        self.seen[rows] += sizes
+        sums = self.sums.take(rows, axis=0) + slope * slope
+        self.sums[rows] = sums
+        self.net.weights[rows] = self.net.weights.take(rows, axis=0) - self.rate * slope / np.sqrt(sums)
+
+
+def word_bytes(chunk: words.Chunk, found: words.Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the words at ``at`` in a row, and where each begins, with the end."""
+    sizes = found.end[at] - found.start[at]
+    offsets = np.concatenate([[0], np.cumsum(sizes)])
+    return chunk.data[np.arange(offsets[-1]) + np.repeat(found.start[at] - offsets[:-1], sizes)], offsets
+
+
+def spelled_pairs(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each byte and the end of every word, after what stands before it; and where each word begins."""
+    after = np.insert(data.astype(np.int64), offsets[1:], EDGE)
+    return np.concatenate([[EDGE], after[:-1]]), after, offsets[:-1] + np.arange(len(offsets) - 1)
+
+
+def spelling_table(counts: np.ndarray | None = None) -> np.ndarray:
+    """Log probabilities from counts of pairs; every possible pair counts once more."""
+    possible = np.zeros((EDGE + 1, EDGE + 1))
+    possible[:, :EDGE] = words.ALPHANUMERIC
+    possible[:EDGE, EDGE] = 1  # no word ends before its first byte
+    total = possible + (0 if counts is None else counts)
+    with np.errstate(divide="ignore"):
+        return np.log(total / total.sum(1, keepdims=True))
 
 
 def contexts(network: WindowNetwork, texts: pa.Array) -> Iterator[tuple[words.Chunk, words.Words, np.ndarray, np.ndarray]]:
@@ -122,54 +256,96 @@ def contexts(network: WindowNetwork, texts: pa.Array) -> Iterator[tuple[words.Ch
         yield chunk, found, np.stack([padded[at + d] for d in around], axis=1), padded[at]
 
 
-def frequent_words(texts: DataFrame) -> np.ndarray:
-    """Hashes of the OWN_IDS most frequent words of a column of texts, counted over all of them."""
+def word_counts(texts: DataFrame) -> DataFrame:
+    """(word binary, n long) for every word of a column of texts."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in words.chunks(batch.column(0), lower=True, max_bytes=8 * words.CHUNK_BYTES):
-                values, counts = np.unique(words.find_words(chunk, words.ALPHANUMERIC).hash, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(values.view(np.int64)), pa.array(counts)], ["word", "n"])
+                found = words.find_words(chunk, words.ALPHANUMERIC)
+                _, at, counts = np.unique(found.hash, return_index=True, return_counts=True)
+                data, offsets = word_bytes(chunk, found, at)
+                spelled = pa.Array.from_buffers(pa.binary(), len(at), [
+                    None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)])
+                yield pa.RecordBatch.from_arrays([spelled, pa.array(counts)], ["word", "n"])
+
+    return texts.mapInArrow(count, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
+
+
+def starting_network(texts: DataFrame) -> WindowNetwork:
+    """A network that knows how frequent the words of a column of texts are, but not their neighbours."""
+    counts = written(word_counts(texts), "word-counts")
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    least = max(2, int(LEAF_SHARE * total ** 0.5))
+    own = counts.where(F.col("n") >= least).toArrow().combine_chunks()
+    hashes = [words.find_words(chunk, words.ALPHANUMERIC).hash
+              for chunk in words.chunks(own["word"].cast(pa.string()))] if len(own) else []
+    n = own["n"].to_numpy()
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = np.zeros((EDGE + 1) ** 2, np.int64)
+        for batch in batches:
+            for chunk in words.chunks(batch.column(0).cast(pa.string())):
+                before, after, _ = spelled_pairs(chunk.data, chunk.offsets)
+                table += np.bincount(before * (EDGE + 1) + after, minlength=len(table))
+        at = np.flatnonzero(table)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(table[at])], ["pair", "n"])
 
-    top = (texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "word").limit(OWN_IDS).collect())
-    return np.array([r["word"] for r in top], dtype=np.int64).view(np.uint64)
+    # Spelling is learned from every distinct word once, so that frequent words don't set it.
+    found = (counts.select("word").mapInArrow(pairs, "pair long, n long")
+             .groupBy("pair").agg(F.sum("n").alias("n")).toArrow())
+    spelled = np.zeros((EDGE + 1) ** 2)
+    spelled[found["pair"].to_numpy()] = found["n"].to_numpy()
+    return WindowNetwork.fresh(np.concatenate([np.zeros(0, np.uint64), *hashes]), n, total - int(n.sum()),
+                               spelled.reshape(EDGE + 1, EDGE + 1))
 
 
 def trained_network(docs: DataFrame, text_col: str = "text", passes: int = PASSES) -> WindowNetwork:
     """Trains on all texts of ``docs``; with none, the network stays as it starts."""
     texts = docs.select(F.col(text_col).alias("text"))
-    network = WindowNetwork.fresh(frequent_words(texts))
+    network = starting_network(texts)
     for number in range(passes):
         part = texts.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number)
-        rows = (part.mapInArrow(_training(network, number), "slot int, seen double, weights array<float>")
-                .groupBy("slot").agg(*[(F.sum(F.col("weights")[i] * F.col("seen")) / F.sum("seen")).alias(f"w{i}")
-                                       for i in range(HIDDEN)]).orderBy("slot").collect())
-        if rows:
-            network = network.with_parameters(np.array([r[1:] for r in rows]))
+        moved = (part.mapInArrow(_training(network, number), "block int, slots binary, seen binary, change binary")
+                 .groupBy("block").applyInArrow(_averaged, "block int, change binary").toArrow())
+        weights = network.weights.copy()
+        for block, change in zip(moved["block"].to_pylist(), moved["change"]):
+            rows = weights[block * BLOCK:(block + 1) * BLOCK]
+            rows += np.frombuffer(change.as_buffer(), np.float32).reshape(BLOCK, HIDDEN)[:len(rows)]
+        network = replace(network, weights=weights)
     return network
 
 
 def _training(network: WindowNetwork, number: int) -> Callable:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trainer = Trainer(network.with_parameters(network.parameters()), rate=0.3 / (1 + number))
-        seen = 0
+        trainer = Trainer(network, rate=0.2 / (1 + number))
+        rng = np.random.default_rng(number)
         for batch in batches:
             for _, found, context, target in contexts(network, batch.column(0)):
-                picked = np.arange(number, len(target), TRAIN_STRIDE)
-                picked = picked[np.argsort(words.mix(picked.astype(np.uint64)))]
+                picked = rng.permutation(np.arange(number, len(target), TRAIN_STRIDE))
                 for low in range(0, len(picked), BATCH):
                     part = picked[low:low + BATCH]
                     trainer.step(context[part], target[part])
-                seen += len(picked)
-        if seen:
-            rows = trainer.net.parameters()
-            yield pa.RecordBatch.from_arrays([
-                pa.array(np.arange(len(rows)), pa.int32()), pa.array(np.full(len(rows), float(seen))),
-                pa.ListArray.from_arrays(pa.array(np.arange(len(rows) + 1) * HIDDEN, pa.int32()),
-                                         pa.array(rows.ravel()))], ["slot", "seen", "weights"])
+        for low in range(0, len(trainer.seen), BLOCK):
+            slots = np.flatnonzero(trainer.seen[low:low + BLOCK])
+            if len(slots):
+                change = trainer.net.weights[low + slots] - network.weights[low + slots]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([low // BLOCK], pa.int32()), pa.array([slots.astype(np.uint8).tobytes()]),
+                    pa.array([trainer.seen[low + slots].tobytes()]), pa.array([change.astype(np.float16).tobytes()])],
+                    ["block", "slots", "seen", "change"])
     return train
 
 
+def _averaged(copies: pa.Table) -> pa.Table:
+    """Mean change of a block's weights, by how often each copy of the network used them."""
+    total, seen = np.zeros((BLOCK, HIDDEN)), np.full((BLOCK, 1), 1e-9)
+    for slots, times, change in zip(*[copies[c].to_pylist() for c in ("slots", "seen", "change")]):
+        slots, times = np.frombuffer(slots, np.uint8), np.frombuffer(times, np.float32)[:, None]
+        total[slots] += times * np.frombuffer(change, np.float16).reshape(-1, HIDDEN)
+        seen[slots] += times
+    return pa.table({"block": copies["block"][:1], "change": pa.array([(total / seen).astype(np.float32).tobytes()])})
+
+
 def pseudo_likelihood(docs: DataFrame, network: WindowNetwork, id_col: str = "doc_id",
                       text_col: str = "text") -> DataFrame:
     """(id, n_words long, log_likelihood double, mean_log_likelihood double) for every row.
@@ -181,7 +357,8 @@ def pseudo_likelihood(docs: DataFrame, network: WindowNetwork, id_col: str = "do
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, found, context, target in contexts(network, batch.column(1)):
-                total = np.bincount(found.doc, network.log_probabilities(context, target), minlength=chunk.rows)
+                scores = network.word_log_probabilities(chunk, found, context, target)
+                total = np.bincount(found.doc, scores, minlength=chunk.rows)
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(chunk.first, chunk.rows), pa.array(found.counts, pa.int64()),
                     pa.array(total, pa.float64())], ["id", "n_words", "log_likelihood"])
