@@ -79,6 +79,17 @@ def test_every_word_has_a_likelihood_of_its_own(spark):
     assert len({round(x, 6) for x in score[300:]}) == 100  # words never seen are told apart by their spelling
 
 
+def test_every_position_is_trained_on_once(monkeypatch):
+    seen = []
+    monkeypatch.setattr(lm_scoring.Trainer, "step", lambda self, context, target: seen.extend(target.tolist()))
+    network = lm_scoring.WindowNetwork.fresh(np.arange(5, dtype=np.uint64))
+    texts = pa.array(["one two", None, "three", "four five six " * 1000])
+    for number in range(lm_scoring.PASSES):
+        seen.clear()
+        list(lm_scoring._training(network, number)(iter([pa.RecordBatch.from_arrays([texts], ["text"])])))
+        assert len(seen) == 3003
+
+
 def test_quality_is_learned_from_labels(spark):
     rng = random.Random(3)
     good = sentences(rng, EN, 150)

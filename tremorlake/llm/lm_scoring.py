@@ -31,9 +31,7 @@ SIDE = 2     # words read on each side
 HIDDEN = 32  # the last unit is always 1, so its weights are biases
 # Words have a leaf from two occurrences on, and in large corpora from this part of the square root of all words.
 LEAF_SHARE = 1 / 64
-# Every document is trained on in one of the passes, at every TRAIN_STRIDE-th position, so training
-# grows with the corpus at a small part of the cost of scoring it.
-TRAIN_STRIDE = 16
+# Every text is trained on in one of the passes, at all of its positions; between passes the copies are averaged.
 PASSES = 2
 BATCH = 1024
 BLOCK = 256  # weights are averaged in blocks of so many rows
@@ -321,7 +319,7 @@ def _training(network: WindowNetwork, number: int) -> Callable:
         rng = np.random.default_rng(number)
         for batch in batches:
             for _, found, context, target in contexts(network, batch.column(0)):
-                picked = rng.permutation(np.arange(number, len(target), TRAIN_STRIDE))
+                picked = rng.permutation(len(target))
                 for low in range(0, len(picked), BATCH):
                     part = picked[low:low + BATCH]
                     trainer.step(context[part], target[part])
