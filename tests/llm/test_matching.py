@@ -182,3 +182,17 @@ def test_main_text_leaves_out_page_furniture(spark):
     assert [main_text(x) for x in (None, "", "<p>", "plain &lt; text", "<b>" * 3000 + "deep")] == ["", "", "", "plain < text", "deep"]
     pages = spark.createDataFrame([(1, page, "old"), (1, None, None)], "page_id int, html string, text string")
     assert [r.text == "" for r in extracted_pages(pages).collect()] == [False, True]
+
+
+@pytest.mark.parametrize("holder", ["article", "main", "div class='post'", "div"])
+def test_main_text_keeps_short_parts_of_an_article(holder):
+    long = "<p>" + "A long section, with many words, and commas. " * 8
+    page = f"""<nav><a href=x>Home</a></nav><div><{holder}><header><h1>Title</h1></header><section><h2>First</h2><p>Short.
+      </section><section><h2>Second</h2>{long * 9}</section><h2>Third</h2><ul><li>one<li>two</ul><blockquote>Quote
+      </blockquote><table><tr><td>cell</table><div class="share">Share</div><h2>References</h2>
+      <ol><li><a href=y>Source</a></ol></{holder.split()[0]}></div><footer>Foot</footer>"""
+    if holder == "div":
+        page = page.replace("<header>", "").replace("</header>", "")
+    blocks = main_text(page).split("\n\n")
+    assert blocks[:4] == ["Title", "First", "Short.", "Second"] and len(blocks) == 4 + 9 + 7
+    assert blocks[-7:] == ["Third", "one", "two", "Quote", "cell", "References", "Source"]

@@ -2,8 +2,9 @@
 
 Paragraphs with running text give points, by their length and commas, to the elements around
 them, less the further out. An element's points are discounted by the share of its text that lies
-in links. The best element holds the article; siblings that are articles or running text
-themselves are kept with it.
+in links. The best element lies in the article, often as its longest section. All of the article
+around it is kept, with short sections, headings, lists and references, and so are siblings that
+are articles or running text themselves.
 """
 
 from __future__ import annotations
@@ -40,6 +41,7 @@ COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|commentlist|disqus|replies|resp
 # A header is furniture unless it is the article's own; a layout "with-sidebar" is no sidebar.
 HEADER = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.I)
 ARTICLE = re.compile(r"(?:^|[\s_-])(?:article|content|entry|post|story)(?:$|[\s_-])", re.I)
+CONTAINER = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-])", re.I)
 LAYOUT = re.compile(r"(?:^|[\s_-])(?:has|no|with|without)[_-]\w+", re.I)
 
 _TAG = re.compile(r"<(?:!--.*?(?:-->|$)|[!?][^>]*(?:>|$)|(/?)([a-zA-Z][^\s/>]*)"
@@ -69,7 +71,7 @@ def main_text(page: str | None) -> str:
     if best.score <= 0:
         best = root
     blocks: list[list[str]] = [[]]
-    for node in _with_siblings(best):
+    for node in _with_siblings(_whole_article(best)):
         _collect(node, blocks)
         blocks.append([])
     texts = (_SPACE.sub(" ", "".join(b)).strip() for b in blocks)
@@ -141,7 +143,7 @@ def _dropped(node: Node) -> bool:
         return True
     if node.tag == "header":  # a page's header, not the headline of an article
         up = node.parent
-        while up is not None and up.tag not in ("article", "main"):
+        while up is not None and up.tag not in ("article", "main") and not CONTAINER.search(up.names):
             up = up.parent
         return up is None
     names = LAYOUT.sub(" ", node.names) if node.names else ""
@@ -205,20 +207,38 @@ def _score(root: Node) -> None:
             holder, share = holder.parent, share * 0.5
 
 
+def _has_headline(node: Node) -> bool:
+    return any(n.tag == "h1" for n in _elements(node))
+
+
+def _whole_article(best: Node) -> Node:
+    """The element that holds the article around ``best``: the outermost article element, or else
+    main, or else one named as content or just any, out to where the headline is."""
+    around = [best]
+    while around[-1].parent is not None:
+        around.append(around[-1].parent)
+    around = around[:-1]  # the page itself is no container
+    for tag in ("article", "main"):
+        if found := [n for n in around if n.tag == tag]:
+            return found[-1]
+    named = [n for n in around if CONTAINER.search(n.names)]
+    return next((n for n in [*named, *around] if _has_headline(n)), named[-1] if named else best)
+
+
 def _with_siblings(best: Node) -> list[Node]:
     """The best element with the siblings that belong to its article, in page order."""
     if best.parent is None:
         return [best]
+    siblings = [c for c in best.parent.children if not isinstance(c, str)]
     keep = []
-    for sibling in best.parent.children:
-        if isinstance(sibling, str):
-            continue
+    for i, sibling in enumerate(siblings):
         running = sibling.tag == "p" and sibling.chars > 80 and _link_share(sibling) < 0.25
-        title = _link_share(sibling) < 0.5 and any(n.tag == "h1" for n in _elements(sibling))
+        title = _link_share(sibling) < 0.5 and _has_headline(sibling)
         alike = sibling.score * (1 - _link_share(sibling)) >= max(10.0, 0.2 * best.score)
         if sibling is best or running or title or alike:
-            keep.append(sibling)
-    return keep
+            keep.append(i)
+    # What stands between parts of an article belongs to it, unless it is a list of links.
+    return [s for i, s in enumerate(siblings) if i in keep or keep[0] < i < keep[-1] and _link_share(s) <= 0.6]
 
 
 def _collect(root: Node, blocks: list[list[str]]) -> None:
@@ -233,8 +253,9 @@ def _collect(root: Node, blocks: list[list[str]]) -> None:
         elif item.tag == "br":
             blocks[-1].append(" ")
         else:
-            if item.tag in ("ul", "ol", "table", "div", "section") and item.chars and _link_share(item) > 0.6:
-                continue  # a list of links
+            if (root.parent is None and item.tag in ("ul", "ol", "table", "div", "section") and item.chars
+                    and _link_share(item) > 0.6):
+                continue  # where the whole page is taken for the article, a list of links is a menu
             if item.tag not in INLINE:
                 blocks.append([])
                 stack.append(None)
