@@ -11,17 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake.llm import decontamination, near_duplicates, packing, quality_model, quality_rules
-from tremorlake.llm.queries import tokenizer_file
+from tremorlake.llm.queries import GOOD, tokenizer_file
 from tremorlake.llm.tables import BENCHMARK, DOCUMENTS, LABELS, read_table, written
 
-# Documents less likely than this to be labelled good are rejected.
-LEAST_QUALITY = 0.5
-
 
 def reject_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the classifier, learned from all labels, takes for low quality."""
     model = quality_model.fitted_model(docs, read_table(spark, data_dir, LABELS))
-    return quality_model.scored(docs, model, score_col="_score").where(F.col("_score") >= LEAST_QUALITY).drop("_score")
+    return quality_model.scored(docs, model, score_col="_score").where(F.col("_score") >= GOOD).drop("_score")
 
 
 def reject_outliers(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

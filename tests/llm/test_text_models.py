@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+import corpus_pipeline
 from tremorlake.llm import language, lm_scoring, packing, quality_model
 from tremorlake.llm.queries import tokenizer_file
 
@@ -105,6 +106,14 @@ def test_quality_is_learned_from_labels(spark):
     assert len(odd) == len(ODD) and all(0 <= r.score <= 1 for r in odd)
 
 
+def test_pipeline_keeps_what_counts_as_good(spark, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_: None)
+    monkeypatch.setattr(quality_model, "fitted_model", lambda *_: None)
+    monkeypatch.setattr(quality_model, "scored", lambda docs, model, score_col: docs.withColumn(score_col, docs.doc_id / 100))
+    docs = spark.createDataFrame([(i, "text") for i in (49, 50, 69, 70, 99)], SCHEMA)
+    assert [r.doc_id for r in corpus_pipeline.reject_low_quality(spark, docs, "").collect()] == [70, 99]
+
+
 def test_repeated_words_features():
     (_, x), = quality_model.text_features(pa.array(["a b c a b c", None]))
     at = quality_model.FEATURES.index
