@@ -121,6 +121,17 @@ def test_rule_counts_and_outliers(spark):
     assert quality_rules.judged_documents(docs.limit(0)).count() == 0
 
 
+def test_rare_sources_are_judged_by_all_documents_of_their_language(spark):
+    rng = random.Random(8)
+    plain = [" ".join(rng.choices([f"w{i}" for i in range(400)], k=rng.randint(80, 300))) for _ in range(320)]
+    junk = " ".join(f"#|{i}|$$%<>" for i in range(200))
+    rows = ([(i, t, "en", "web") for i, t in enumerate(plain[:300])] + [(400, junk, "en", "rare"), (401, plain[300], "en", "rare")]
+            + [(500, junk, "fr", "lone"), (501, plain[301], "de", "lone")])
+    docs = spark.createDataFrame(rows, SCHEMA + ", lang string, source string")
+    kept = {r.doc_id: r.kept for r in quality_rules.judged_documents(docs).collect()}
+    assert [kept[i] for i in (400, 401, 500, 501)] == [False, True, False, True]
+
+
 def test_url_rules_equal_plain_matching(spark):
     rules = ["allow org/", "block a.org/x/", "allow a.org/x/y", "block a.org/x/y/z", "block com/", "allow b.com/", "block org/x"]
     hosts = ["org", "a.org", "q.a.org", "ba.org", "B.com", "c.com", "a.net", "", "a.org.", "a..org"]

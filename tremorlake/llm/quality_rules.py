@@ -20,7 +20,7 @@ from tremorlake.llm.tables import written
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-# Groups with fewer documents are judged with others of their language, or with all others.
+# Groups with fewer documents are judged by all documents of their language, or if these are too few, by all there are.
 LEAST_GROUP = 200
 CORE_SHARE = 0.75
 STEPS = 3
@@ -123,8 +123,8 @@ def judged_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                    .withColumns({name: F.when(~F.col("base_failed"), make()) for name, (make, _) in STATISTICS.items()}),
                    "statistics")
     groups = written(_group_names(rows), "groups")
-    named = rows.join(groups, ["lang", "source"])
-    shape = _robust_shapes(named.where("NOT base_failed").select("group", *_X))
+    members = written(_members(groups), "members")
+    shape = _robust_shapes(rows.where("NOT base_failed").join(members, ["lang", "source"]).select("group", *_X))
     # One join of all rows with a written table of known size: Spark sends it to every task if it is
     # small, and splits frequent sources otherwise.
     parameters = written(groups.join(shape, "group", "left"), "parameters")
@@ -138,10 +138,17 @@ def _group_names(rows: DataFrame) -> DataFrame:
     """(lang, source, group): the group that judges a language and source."""
     sizes = rows.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n"))
     small = F.col("n") < LEAST_GROUP
-    pools = sizes.groupBy("lang").agg(F.sum(F.when(small, F.col("n"))).alias("pool"))
-    return sizes.join(pools, "lang").select(
+    totals = sizes.groupBy("lang").agg(F.sum("n").alias("total"))
+    return sizes.join(totals, "lang").select(
         "lang", "source", F.when(~small, F.to_json(F.array("lang", "source")))
-        .when(F.col("pool") >= LEAST_GROUP, F.to_json(F.array("lang"))).otherwise("[]").alias("group"))
+        .when(F.col("total") >= LEAST_GROUP, F.to_json(F.array("lang"))).otherwise("[]").alias("group"))
+
+
+def _members(groups: DataFrame) -> DataFrame:
+    """(lang, source, group): every group that judges anything, with all languages and sources it is estimated from."""
+    wider = F.array(F.to_json(F.array("lang", "source")), F.to_json(F.array("lang")), F.lit("[]"))
+    return (groups.select("lang", "source", F.explode(wider).alias("group"))
+            .join(groups.select("group").distinct(), "group", "left_semi").select("lang", "source", "group"))
 
 
 def _robust_shapes(vectors: DataFrame) -> DataFrame:
