@@ -7,17 +7,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tremorlake.llm import (decontamination, html_text, language, lm_scoring, near_duplicates, packing, quality_model,
-                            quality_rules, url_filter)
+from tremorlake.llm import (conversation_repair, decontamination, html_text, language, lexical_search, lm_scoring, mixing,
+                            near_duplicates, packing, quality_model, quality_rules, url_filter)
 from tremorlake.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES, read_table
 
 URL_RULES = ("allow org/", "block example.org/es/", "block example.org/en/1", "allow com/fr/", "block com/de/")
 TOKENIZER = "word_bpe_49k.json"
 # A document counts as good from this probability on.
 GOOD = 0.7
+# Weights that sources get in turn, in the order of their names, and how much of the corpus the mix takes.
+SOURCE_WEIGHTS = (3, 1, 2)
+MIX_SHARE = 1.5
 
 
 def tokenizer_file(name: str = TOKENIZER) -> str:
@@ -88,3 +91,30 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scores = quality_model.scored(docs.select("doc_id", "text"), quality_model.fitted_model(docs, labels))
     return scores.select("doc_id", (_fold("doc_id", 4) == 2).alias("held_out"), "score",
                          F.when(F.col("score") >= GOOD, 1).otherwise(0).alias("predicted"))
+
+
+def repaired_conversations(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Faults, repair and a digest of the repaired turns for every one of ``conversations``, also those
+    without ``turns``."""
+    repair = conversation_repair.repaired(turns)
+    report = repair.report.withColumnRenamed("conv", "conv_id")
+    texts = conversation_repair.digests(repair.turns).withColumnRenamed("conv", "conv_id")
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    return (conversations.select("conv_id").distinct().join(report, "conv_id", "left").join(texts, "conv_id", "left")
+            .select("conv_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+                    F.coalesce("audit", F.lit("")).alias("audit"),
+                    F.coalesce("sha256", F.sha2(F.lit("").cast("binary"), 256)).alias("repaired_sha256")))
+
+
+def benchmark_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents that match each benchmark item best."""
+    return lexical_search.ranked_documents(read_table(spark, data_dir, DOCUMENTS), read_table(spark, data_dir, BENCHMARK))
+
+
+def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often every document is taken when sources are mixed by weight."""
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    place = F.row_number().over(Window.partitionBy(F.lit(0)).orderBy(F.asc_nulls_last("source")))
+    weight = F.get(F.array(*map(F.lit, SOURCE_WEIGHTS)), (place - 1) % len(SOURCE_WEIGHTS))
+    weights = docs.select("source").distinct().select("source", weight.alias("weight"))
+    return mixing.mixture(docs, weights, share=MIX_SHARE)
