@@ -5,7 +5,7 @@ functions, so they stay inside whole-stage code generation.
 """
 
 from tremorlake.functions.catalog import (
-    cast_magnitude, derive_region, derive_year, is_four_digit_year,
+    cast_integer, cast_magnitude, derive_region, derive_year, event_millis, is_four_digit_year,
 )
 from tremorlake.functions.keys import composite_key, key_region, key_year
 from tremorlake.functions.numbers import leading_decimal, leading_integer
@@ -16,7 +16,7 @@ from tremorlake.functions.events_json import decode_event, encode_event, event_f
 from tremorlake.functions.display import to_fixed
 
 __all__ = [
-    "cast_magnitude", "derive_region", "derive_year", "is_four_digit_year",
+    "cast_integer", "event_millis", "cast_magnitude", "derive_region", "derive_year", "is_four_digit_year",
     "composite_key", "key_region", "key_year", "leading_decimal", "leading_integer",
     "bytes_to_double", "bytes_to_long", "double_to_bytes", "long_to_bytes", "text_to_bytes",
     "bytes_to_text", "decode_event", "encode_event", "event_from_parsed", "parse_event", "to_fixed",

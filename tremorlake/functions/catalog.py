@@ -49,3 +49,21 @@ def cast_magnitude(mag: Column) -> Column:
     also take (such as a trailing ``d``) are rejected.
     """
     return F.when(mag.rlike(MAGNITUDE_TEXT), mag.try_cast("double"))
+
+
+# A whole number with an optional sign, white space around it allowed.
+INTEGER_TEXT = r"^[ \t\n\x0B\f\r]*[+-]?[0-9]+[ \t\n\x0B\f\r]*$"
+
+# The catalog's time format: UTC with milliseconds.
+EVENT_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}Z$"
+
+
+def cast_integer(text: Column) -> Column:
+    """A text of ASCII digits read as an integer; null for other text or outside 32 bits."""
+    return F.when(text.rlike(INTEGER_TEXT), F.btrim(text, F.lit(" \t\n\x0b\f\r")).try_cast("int"))
+
+
+def event_millis(event_time: Column) -> Column:
+    """Milliseconds since 1970 of a time text like ``2019-03-01T04:05:06.789Z``; null for any other
+    text and for times that don't exist."""
+    return F.when(event_time.rlike(EVENT_TIME_TEXT), F.unix_millis(event_time.try_cast("timestamp")))
