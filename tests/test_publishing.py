@@ -2,9 +2,8 @@
 
 import contextlib
 
-from tremorlake.schemas import COUNTER_SCHEMA, SERVING_SCHEMA
+from tremorlake.schemas import SERVING_SCHEMA
 from tremorlake.sources.stored import publish_version, read_latest
-from tremorlake.streaming.batches import read_batches
 
 
 @contextlib.contextmanager
@@ -33,17 +32,6 @@ def test_uncommitted_version_is_not_read(spark, scratch):
     assert [r.region_year for r in read_latest(spark, root, SERVING_SCHEMA).collect()] == ["B_1"]
 
 
-def test_uncommitted_batch_is_not_read(spark, scratch):
-    root = f"{scratch}/deltas"
-    # Counter deltas made up for the test.
-    rows = spark.createDataFrame([("A_1", 1, 0)], COUNTER_SCHEMA)
-    rows.write.parquet(f"{root}/group=000000/batch=0-first")
-    with _no_success_marker(spark):
-        rows.write.parquet(f"{root}/group=000000/batch=1-halfdone")
-    got, last = read_batches(spark, root, COUNTER_SCHEMA)
-    assert got.count() == 1 and last == 0
-
-
 def test_versions_commit_even_when_markers_are_off_by_default(spark, scratch):
     root = f"{scratch}/serving"
     rows = spark.createDataFrame([("A_1", "A", "1", 1, 1.0, 1.0, 0)], SERVING_SCHEMA)

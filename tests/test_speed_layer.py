@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 
 from tests.brute import counters, decode
 from tremorlake.operators.counters import live_counters, split_messages
+from tremorlake.operators.serving import speed_cells_to_rows
 from tremorlake.plans import speed
 from tremorlake.schemas import MESSAGE_SCHEMA
+from tremorlake.sources import fs
 from tremorlake.sources.topic import topic_stream
-from tremorlake.streaming.batches import BatchFolderWriter, committed_batches
-from tremorlake.streaming.counter_table import compact_counters, read_counters, seed_counters
-from tremorlake.streaming.speed_layer import catch_up
+from tremorlake.streaming.speed_layer import catch_up, read_counters, start_speed_layer, stop_when_idle
 
 
 def _values(data_dir):
@@ -47,6 +47,7 @@ def test_split_keeps_every_message_once(spark, sf01):
     bad = split.where(~F.col("accepted"))
     assert bad.where(F.col("region").isNotNull() | F.col("year").isNotNull()).count() == 0
     assert split.where(F.col("accepted") & F.col("magnitude").isNull()).count() == 0
+    assert {r.msg_id for r in bad.collect()} == {r["msg_id"] for r in _values(sf01) if None in decode(r["value"])}
 
 
 def test_event_stream_source_delivers_each_message_once(spark, sf01):
@@ -73,14 +74,10 @@ def test_counts_do_not_depend_on_micro_batches_or_restarts(spark, sf01, scratch)
     _write_chunks(spark, messages, topic, 5)
     query_stream = topic_stream(spark, topic, MESSAGE_SCHEMA, max_files_per_trigger=1)
     catch_up(spark, query_stream, table)
-    assert len(committed_batches(spark, f"{table}/deltas")) == 5
     assert _as_dict(read_counters(spark, table)) == expected
     # A restart with nothing new changes nothing.
     catch_up(spark, topic_stream(spark, topic, MESSAGE_SCHEMA), table)
     assert _as_dict(read_counters(spark, table)) == expected
-    # Compaction folds the deltas into a base without changing the totals.
-    assert compact_counters(spark, table) == 4
-    assert _as_dict(read_counters(spark, table)) == expected
 
 
 def test_stage_one_then_restart_equals_one_run(spark, sf01, scratch):
@@ -97,30 +94,22 @@ def test_stage_one_then_restart_equals_one_run(spark, sf01, scratch):
 
 def test_replayed_micro_batch_is_harmless(spark, sf01, scratch):
     messages = spark.read.parquet(f"{sf01}/quake_messages.parquet")
-    writer_table = f"{scratch}/table"
-    from tremorlake.operators.counters import count_by_key
-    writer = BatchFolderWriter({f"{writer_table}/deltas": count_by_key})
-    batch = split_messages(messages)
-    writer(batch, 0)
-    once = _as_dict(read_counters(spark, writer_table))
-    writer(batch, 0)
-    assert _as_dict(read_counters(spark, writer_table)) == once
+    topic, table = f"{scratch}/topic", f"{scratch}/table"
+    _write_chunks(spark, messages, topic, 2)
+    once = _as_dict(catch_up(spark, topic_stream(spark, topic, MESSAGE_SCHEMA, max_files_per_trigger=1), table))
+    last = max(fs.list_files(spark, f"{table}/_checkpoint/commits"), key=lambda f: f.rsplit("/", 1)[-1])
+    # Without the mark that its last micro-batch is done, the stream runs it again.
+    fs.rename(spark, last, f"{scratch}/moved")
+    assert _as_dict(catch_up(spark, topic_stream(spark, topic, MESSAGE_SCHEMA, max_files_per_trigger=1), table)) == once
     assert once == _as_dict(live_counters(messages))
 
 
-def test_increment_adds_onto_stored_counters(spark, sf01, scratch):
-    messages = spark.read.parquet(f"{sf01}/quake_messages.parquet")
-    # Stored counters made up for the test.
-    stored = spark.createDataFrame([("Maravelle_2025", 10, 3), ("Nowhere_1999", 2, None)],
-                                   "region_year string, num_quakes bigint, num_strong_quakes bigint")
-    table = f"{scratch}/table"
-    seed_counters(table, stored)
-    got = _as_dict(catch_up(spark, topic_stream(spark, f"{sf01}/quake_messages.parquet", MESSAGE_SCHEMA), table))
-    live = _as_dict(live_counters(messages))
-    assert got["Nowhere_1999"] == (2, 0)
-    n, s = live["Maravelle_2025"]
-    assert got["Maravelle_2025"] == (n + 10, s + 3)
-    assert len(got) == len(set(live) | {"Maravelle_2025", "Nowhere_1999"})
+def test_increment_adds_onto_stored_counters(spark, sf01):
+    stored = speed_cells_to_rows(spark.read.parquet(f"{sf01}/store_cells.parquet"))
+    want = {r.region_year: (r.num_quakes or 0, r.num_strong_quakes or 0) for r in stored.collect()}
+    for key, (n, strong) in counters(r["value"] for r in _values(sf01)).items():
+        want[key] = (want.get(key, (0, 0))[0] + n, want.get(key, (0, 0))[1] + strong)
+    assert _as_dict(speed.speed_counter_increment(spark, sf01)) == want
 
 
 def test_speed_layer_plan_has_no_python_evaluation(spark, sf01):
@@ -133,7 +122,6 @@ def test_compaction_query_keeps_the_totals(spark, sf01):
 
 
 def test_running_job_stops_cleanly_and_resumes(spark, sf01, scratch):
-    from tremorlake.streaming.speed_layer import start_speed_layer, stop_when_idle
     messages = spark.read.parquet(f"{sf01}/quake_messages.parquet")
     expected = _as_dict(live_counters(messages))
     topic, table = f"{scratch}/topic", f"{scratch}/table"
@@ -147,33 +135,8 @@ def test_running_job_stops_cleanly_and_resumes(spark, sf01, scratch):
     assert _as_dict(read_counters(spark, table)) == expected
 
 
-def test_skipped_records_are_kept_as_rejects(spark, sf01, scratch):
-    from tremorlake.streaming.counter_table import read_rejects
-    from tremorlake.streaming.speed_layer import REJECT_COLUMNS
-    table = f"{scratch}/table"
-    catch_up(spark, topic_stream(spark, f"{sf01}/quake_messages.parquet", MESSAGE_SCHEMA), table)
-    schema = spark.read.parquet(f"{sf01}/quake_messages.parquet").select(*REJECT_COLUMNS).schema
-    rejects = read_rejects(spark, table, schema)
-    bad = {r["msg_id"] for r in _values(sf01) if None in decode(r["value"])}
-    assert {r.msg_id for r in rejects.collect()} == bad
-
-
-def test_compaction_while_streaming_keeps_the_totals(spark, sf01, scratch):
-    from tremorlake.streaming.counter_table import latest_base
-    from tremorlake.streaming.speed_layer import start_speed_layer
-    messages = spark.read.parquet(f"{sf01}/quake_messages.parquet")
-    topic, table = f"{scratch}/topic", f"{scratch}/table"
-    _write_chunks(spark, messages, topic, 5)
-    query = start_speed_layer(topic_stream(spark, topic, MESSAGE_SCHEMA, max_files_per_trigger=1), table,
-                              available_now=True, compact_every=2)
-    query.awaitTermination()
-    assert latest_base(spark, table)[0] == 3
-    assert _as_dict(read_counters(spark, table)) == _as_dict(live_counters(messages))
-
-
 def test_reads_while_running_see_whole_batches(spark, sf01, scratch):
     import time
-    from tremorlake.streaming.speed_layer import start_speed_layer, stop_when_idle
     messages = spark.read.parquet(f"{sf01}/quake_messages.parquet")
     topic, table = f"{scratch}/topic", f"{scratch}/table"
     ids = [r.msg_id for r in messages.select("msg_id").orderBy("msg_id").collect()]

@@ -10,7 +10,7 @@ from tremorlake.operators import lookup
 from tremorlake.operators.serving import cells_to_rows, speed_cells_to_rows
 from tremorlake.plans.speed import live_counter_rows
 from tremorlake.sources.tables import REQUESTS, SERVING_SNAPSHOT, STORE_CELLS, read_table
-from tremorlake.streaming.counter_table import open_counters
+from tremorlake.streaming.speed_layer import open_counters
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:

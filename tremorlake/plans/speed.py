@@ -7,16 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake import workspace
+from tremorlake.operators import alerts
 from tremorlake.operators import counters as counter_ops
 from tremorlake.operators.serving import speed_cells_to_rows
 from tremorlake.schemas import COUNTER_COLUMNS, MESSAGE_SCHEMA
-from tremorlake.sources.tables import MESSAGES, STORE_CELLS, read_table, table_path
+from tremorlake.sources.tables import MESSAGES, SERVING_SNAPSHOT, STORE_CELLS, read_table, table_path
 from tremorlake.sources.topic import topic_stream
-from tremorlake.streaming.batches import BatchFolderWriter, read_batches
-from tremorlake.streaming.counter_table import compact_counters, read_counters, seed_counters
 from tremorlake.streaming.speed_layer import catch_up
-
-SPLIT_COLUMNS = ("msg_id", "accepted", "region", "year", "magnitude")
+from tremorlake.streaming.totals import delivered
 
 
 def messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,25 +55,14 @@ def stream_strong_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def speed_counter_increment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The topic's counts added onto the counters already stored in the key-value export.
-
-    The stored counters seed a new counter table, and the stream then adds each message
-    once on top of them.
-    """
-    table = workspace.fresh_dir(spark, "speed-table")
+    """The topic's counts added onto the counters already stored in the key-value export."""
     stored = speed_cells_to_rows(read_table(spark, data_dir, STORE_CELLS))
-    seed_counters(table, stored.select(*COUNTER_COLUMNS))
-    return catch_up(spark, messages_stream(spark, data_dir), table)
+    return counter_ops.add_counters(stored.select(*COUNTER_COLUMNS), run_speed_layer(spark, data_dir))
 
 
 def event_stream_source(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message of the topic delivered once by the stream source, columns unchanged."""
-    out = workspace.fresh_dir(spark, "topic-copy")
-    query = (messages_stream(spark, data_dir).writeStream.format("parquet")
-             .option("path", f"{out}/data").option("checkpointLocation", f"{out}/_checkpoint")
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(f"{out}/data")
+    return delivered(messages_stream(spark, data_dir), workspace.fresh_dir(spark, "topic-copy"))
 
 
 def decode_events_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,38 +70,21 @@ def decode_events_json(spark: SparkSession, data_dir: str) -> DataFrame:
     return counter_ops.decode_messages(read_table(spark, data_dir, MESSAGES))
 
 
-def _accepted(batch: DataFrame) -> DataFrame:
-    return batch.where(F.col("accepted")).select(*SPLIT_COLUMNS)
-
-
-def _skipped(batch: DataFrame) -> DataFrame:
-    return batch.where(~F.col("accepted")).select(*SPLIT_COLUMNS)
-
-
 def stream_skip_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The decoded stream split into usable events and a separate output of skipped records.
+    """The decoded stream split into usable events and skipped records, in a folder each.
 
-    Returns both outputs read back together, one row per message.
+    Returns both read back together, one row per message.
     """
-    out = workspace.fresh_dir(spark, "split-stream")
-    events_root, rejects_root = f"{out}/events", f"{out}/rejects"
     decoded = counter_ops.split_messages(messages_stream(spark, data_dir), keep=("msg_id",))
-    query = (decoded.writeStream
-             .foreachBatch(BatchFolderWriter({events_root: _accepted, rejects_root: _skipped}))
-             .option("checkpointLocation", f"{out}/_checkpoint").trigger(availableNow=True).start())
-    query.awaitTermination()
-    schema = decoded.schema
-    events, _ = read_batches(spark, events_root, schema)
-    rejects, _ = read_batches(spark, rejects_root, schema)
-    return events.unionByName(rejects)
+    return delivered(decoded, workspace.fresh_dir(spark, "split-stream"), partition_by=["accepted"])
 
 
 def speed_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counter table after its micro-batch deltas are folded into a base snapshot.
+    """The counter table reduced to one row per key: the totals that readers see."""
+    return run_speed_layer(spark, data_dir)
 
-    Readers then open one snapshot instead of every batch folder; the totals are unchanged.
-    """
-    table = workspace.fresh_dir(spark, "speed-table")
-    catch_up(spark, messages_stream(spark, data_dir), table)
-    compact_counters(spark, table)
-    return read_counters(spark, table)
+
+def record_quake_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An alert for every live quake stronger than any on record for its region, each delivered once."""
+    records = workspace.written(alerts.region_records(read_table(spark, data_dir, SERVING_SNAPSHOT)), "records")
+    return delivered(alerts.record_alerts(messages_stream(spark, data_dir), records), workspace.fresh_dir(spark, "alerts"))

@@ -50,15 +50,25 @@ def read_published(spark: SparkSession, topic_dir: str, publish_id: str) -> Data
             .where(F.col("publish_id") == F.lit(publish_id)).select("value"))
 
 
+PUBLISH_HEADER = "publish_id"
+
+
 def publish_to_kafka(messages: DataFrame, bootstrap_servers: str, topic: str,
-                     options: dict[str, str] | None = None) -> None:
-    """Append one unkeyed message per row to a Kafka topic (needs the Kafka connector jar)."""
-    writer = (messages.select(F.col("value").cast("string").alias("value"))
-              .write.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
-              .option("topic", topic))
-    for k, v in (options or {}).items():
-        writer = writer.option(k, v)
-    writer.save()
+                     options: dict[str, str] | None = None, publish_id: str | None = None) -> None:
+    """Append one unkeyed message per row to a Kafka topic (needs the Kafka connector jar).
+
+    With a ``publish_id``, messages carry it as a header, and a publish that broke off can be repeated: what the
+    topic already holds under that id isn't sent again.
+    """
+    spark = messages.sparkSession
+    settings = {**(options or {}), "kafka.bootstrap.servers": bootstrap_servers}
+    rows = messages.select(F.col("value").cast("string").alias("value"))
+    if publish_id is not None:
+        marker = F.array(F.struct(F.lit(PUBLISH_HEADER).alias("key"), F.lit(publish_id).cast("binary").alias("value")))
+        sent = (spark.read.format("kafka").options(**settings, subscribe=topic, startingOffsets="earliest", includeHeaders="true").load()
+                .where(F.col("headers") == marker).select(F.col("value").cast("string").alias("value")))
+        rows = rows.exceptAll(sent).withColumn("headers", marker)
+    rows.write.format("kafka").options(**settings, topic=topic, includeHeaders=str(publish_id is not None).lower()).save()
 
 
 def _stream_path(spark: SparkSession, path: str) -> str:

@@ -1,10 +1,8 @@
 """The speed layer job: consume the event topic and keep the live counter table current.
 
-One streaming query decodes each message, and its ``foreachBatch`` writes two outputs per
-micro-batch: the per-key counts the batch adds, and the records it skipped. No streaming state
-is kept: the counter table itself is the state, and each batch's output is committed once.
-The source offsets and batch numbers live in the checkpoint next to the table, so a stopped
-job resumes where it left off and a replayed batch changes nothing.
+A stateful aggregate counts each key's events and strong events; records that can't be decoded count
+nowhere and never stop the stream. Source offsets and counts live in the checkpoint beside the table, so a
+stopped job resumes where it left off and counts every message once.
 """
 
 from __future__ import annotations
@@ -12,78 +10,40 @@ from __future__ import annotations
 import time
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tremorlake.operators.counters import count_by_key, split_messages
-from tremorlake.schemas import STRONG_THRESHOLD
-from tremorlake.streaming.batches import BatchFolderWriter
-from tremorlake.streaming.counter_table import (
-    checkpoint_path, compact_counters, deltas_root, read_counters, rejects_root,
-)
+from tremorlake.schemas import COUNTER_SCHEMA, STRONG_THRESHOLD
+from tremorlake.sources import fs
+from tremorlake.streaming.totals import DEFAULT_TRIGGER, finished, read_totals, start_totals
 
-# The micro-batch interval the live layer runs at.
-DEFAULT_TRIGGER = "10 seconds"
 
-REJECT_COLUMNS = ("msg_id", "topic_partition", "msg_offset", "value")
-
-
-def decoded_stream(messages: DataFrame) -> DataFrame:
-    """Messages with their decoded event and the ``accepted`` flag, message columns kept."""
-    keep = tuple(c for c in REJECT_COLUMNS if c in messages.columns)
-    return split_messages(messages, keep=keep)
-
-
-def _deltas(threshold: float):
-    return lambda batch: count_by_key(batch, threshold)
-
-
-def _rejects(batch: DataFrame) -> DataFrame:
-    keep = [c for c in REJECT_COLUMNS if c in batch.columns]
-    return batch.where(~F.col("accepted")).select(*keep)
+def start_speed_layer(messages: DataFrame, table: str, trigger: str | None = DEFAULT_TRIGGER,
+                      threshold: float = STRONG_THRESHOLD) -> StreamingQuery:
+    """Start the live layer over a streaming DataFrame of topic messages.
 
+    A micro-batch runs every ``trigger``; without one the layer works off what the topic holds now and stops.
+    The counter table stays readable (`read_counters`) the whole time.
+    """
+    return start_totals(count_by_key(split_messages(messages, keep=()), threshold), table, trigger)
 
-class SpeedLayerBatch:
-    """The ``foreachBatch`` step of the live layer: write the batch's counts and skipped
-    records once, and every ``compact_every`` batches fold the deltas into a new base."""
 
-    def __init__(self, table: str, threshold: float = STRONG_THRESHOLD, compact_every: int | None = None):
-        self.table = table
-        self.compact_every = compact_every
-        self.writer = BatchFolderWriter({deltas_root(table): _deltas(threshold), rejects_root(table): _rejects})
+def read_counters(spark: SparkSession, table: str) -> DataFrame:
+    """The current counters per region_year; none before the first micro-batch."""
+    return read_totals(spark, table, COUNTER_SCHEMA, ["region_year"])
 
-    def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        self.writer(batch, batch_id)
-        if self.compact_every and (batch_id + 1) % self.compact_every == 0:
-            compact_counters(batch.sparkSession, self.table)
 
+def open_counters(spark: SparkSession, table: str) -> DataFrame:
+    """The counters of a table that must exist; a location the speed layer never wrote to
+    raises ``FileNotFoundError`` instead of reading as empty."""
+    if not fs.exists(spark, table):
+        raise FileNotFoundError(f"no live counter table at {table}")
+    return read_counters(spark, table)
 
-def start_speed_layer(messages: DataFrame, table: str, trigger: str | None = DEFAULT_TRIGGER,
-                      available_now: bool = False, threshold: float = STRONG_THRESHOLD,
-                      checkpoint: str | None = None, compact_every: int | None = None) -> StreamingQuery:
-    """Start the live layer over a streaming DataFrame of topic messages.
 
-    ``available_now`` processes everything the topic holds now, in as many micro-batches as
-    the source allows, and then stops; otherwise a micro-batch runs every ``trigger``. The
-    counter table stays readable (``read_counters``) the whole time. ``compact_every`` folds
-    the deltas into a base snapshot after every that many batches, so readers keep opening a
-    bounded number of folders however long the stream runs.
-    """
-    decoded = decoded_stream(messages)
-    writer = SpeedLayerBatch(table, threshold, compact_every)
-    stream = (decoded.writeStream.foreachBatch(writer)
-              .option("checkpointLocation", checkpoint or checkpoint_path(table)))
-    stream = stream.trigger(availableNow=True) if available_now else stream.trigger(processingTime=trigger)
-    return stream.start()
-
-
-def catch_up(spark: SparkSession, messages: DataFrame, table: str,
-             threshold: float = STRONG_THRESHOLD) -> DataFrame:
-    """Bring the counter table up to the end of the topic, stop, and return its totals."""
-    query = start_speed_layer(messages, table, available_now=True, threshold=threshold)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+def catch_up(spark: SparkSession, messages: DataFrame, table: str, threshold: float = STRONG_THRESHOLD) -> DataFrame:
+    """Bring the counter table up to the end of the topic, stop, and return its counters."""
+    finished(start_speed_layer(messages, table, trigger=None, threshold=threshold))
     return read_counters(spark, table)
 
 
