@@ -18,7 +18,7 @@ from tremorlake.llm.tables import BENCHMARK, DOCUMENTS, LABELS, read_table, writ
 def reject_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that the classifier, learned from all labels, takes for low quality."""
     model = quality_model.fitted_model(docs, read_table(spark, data_dir, LABELS))
-    return quality_model.scored(docs, model, score_col="_score").where(F.col("_score") >= GOOD).drop("_score")
+    return docs.where(quality_model.probability(F.col("text"), model) >= GOOD)
 
 
 def reject_outliers(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tremorlake.llm import language, lm_scoring, packing, quality_model
@@ -109,9 +110,10 @@ def test_quality_is_learned_from_labels(spark):
 def test_pipeline_keeps_what_counts_as_good(spark, monkeypatch):
     monkeypatch.setattr(corpus_pipeline, "read_table", lambda *_: None)
     monkeypatch.setattr(quality_model, "fitted_model", lambda *_: None)
-    monkeypatch.setattr(quality_model, "scored", lambda docs, model, score_col: docs.withColumn(score_col, docs.doc_id / 100))
-    docs = spark.createDataFrame([(i, "text") for i in (49, 50, 69, 70, 99)], SCHEMA)
-    assert [r.doc_id for r in corpus_pipeline.reject_low_quality(spark, docs, "").collect()] == [70, 99]
+    monkeypatch.setattr(quality_model, "probability", lambda text, model: F.col("doc_id") / 100)
+    docs = spark.createDataFrame([(i, "text") for i in (49, 50, 69, 70, 99)], SCHEMA).withColumn("_score", F.lit("kept"))
+    kept = corpus_pipeline.reject_low_quality(spark, docs, "")
+    assert kept.columns == docs.columns and [r.doc_id for r in kept.collect()] == [70, 99]
 
 
 def test_repeated_words_features():

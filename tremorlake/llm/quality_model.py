@@ -13,7 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tremorlake.llm import words
@@ -212,20 +212,20 @@ def fitted_model(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     return fit_additive_model(x, found["y"].to_numpy(dtype=float))
 
 
-def scored(docs: DataFrame, model: AdditiveModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
-    """``docs`` with a column ``score_col``: the probability that the document has label 1.
+def probability(text: Column, model: AdditiveModel) -> Column:
+    """The probability that a text has label 1. Null texts score as empty ones.
 
-    A column of that name is replaced. Null texts score as empty ones.
+    Only the texts go to Python and only numbers come back; the rest of each row stays where it is.
     """
-    others = [c for c in docs.columns if c != score_col]
-    rows = docs.select(*others)
-    at = others.index(text_col)
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(np.concatenate([np.zeros(0), *[model.score(x) for _, x in text_features(texts)]]))
+
+    return F.arrow_udf(score, "double")(text)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            scores = [model.score(x) for _, x in text_features(batch.column(at))]
-            if scores:
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(np.concatenate(scores))],
-                                                 [*others, score_col])
 
-    return rows.mapInArrow(score, rows.withColumn(score_col, F.lit(0.0)).schema)
+def scored(docs: DataFrame, model: AdditiveModel, text_col: str = "text", score_col: str = "score") -> DataFrame:
+    """``docs`` with a column ``score_col``: the `probability` that the document has label 1.
+
+    A column of that name is replaced.
+    """
+    return docs.withColumn(score_col, probability(F.col(text_col), model))
