@@ -74,7 +74,7 @@ def _same(a, b):
 
 
 doubles = st.one_of(
-    st.floats(min_value=-1e21, max_value=1e21, exclude_min=True, exclude_max=True),
+    st.floats(),
     st.sampled_from([float("nan"), float("inf"), float("-inf")]),
     st.floats(min_value=1e13, max_value=1e17),
     st.floats(min_value=-10, max_value=10),
