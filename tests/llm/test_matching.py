@@ -3,6 +3,7 @@ Python. All texts are made up for the tests."""
 
 import random
 import re
+import time
 from collections import Counter
 
 import pytest
@@ -207,3 +208,20 @@ def test_main_text_keeps_short_parts_of_an_article(holder):
     blocks = main_text(page).split("\n\n")
     assert blocks[:4] == ["Title", "First", "Short.", "Second"] and len(blocks) == 4 + 9 + 7
     assert blocks[-7:] == ["Third", "one", "two", "Quote", "cell", "References", "Source"]
+
+
+@pytest.mark.parametrize("opening", ['div class="post-12 hentry category-search"', 'div class="category-social"',
+                                     'article class="post comments-open"', 'div class="search"'])
+def test_main_text_keeps_articles_filed_under_words_for_furniture(opening):
+    text = "Quite some running text, made up for the test, that goes on for a while. " * 3
+    page = (f'<div class="site-search"><p>Find it</p></div><{opening}><h1>Headline</h1><p>{text}</p><p>{text}</p></{opening.split()[0]}>'
+            '<div class="comments"><p>Nice.</p></div>')
+    assert main_text(page) == "\n\n".join(["Headline", text.strip(), text.strip()])
+
+
+@pytest.mark.parametrize("page", ["<a " * 350_000, "<a href='x " * 90_000 + ">", "<div>" * 200_000 + "deep", "<i>" * 100_000 + "</b>" * 200_000 + "deep",
+                                  "<div class='a'></span>" * 45_000 + "deep", "<p>" * 300_000])
+def test_broken_pages_of_a_megabyte_finish_in_seconds(page):
+    start = time.process_time()
+    main_text(page)
+    assert time.process_time() - start < 20

@@ -153,13 +153,12 @@ def test_least_squares_solves_a_known_case():
 def test_packed_ids_are_the_tokenizers(spark):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(tokenizer_file())
-    tokenizer.encode_special_tokens = True
     rng = random.Random(5)
     letters = "aB'sdlL.,!<|>endoftext09½éÉÀßſŸ×ŉJİıΣσς \t\n\x1c\x85\u0301ñ日 "
-    texts = ["".join(rng.choices(letters, k=rng.randint(0, 40))) for _ in range(300)]
+    texts = ["".join(rng.choices(letters, k=rng.randint(0, 40))) for _ in range(300)] + ["a <|endoftext|> b", "<|startoftext|>x <|ENDOFTEXT|>"]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(i or 900, t) for i, t in ODD if i != 5], SCHEMA)
     found = {}
     for r in packing.packed_documents(docs, tokenizer_file()).orderBy("doc_id", "start").collect():
         found[r.doc_id] = found.get(r.doc_id, b"") + bytes(r.ids)
-    for i in range(7, 300):
+    for i in range(7, len(texts)):
         assert np.frombuffer(found[i], "<u4").tolist() == tokenizer.encode(texts[i], add_special_tokens=False).ids + [1]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -43,9 +44,11 @@ HEADER = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.I)
 ARTICLE = re.compile(r"(?:^|[\s_-])(?:article|content|entry|post|story)(?:$|[\s_-])", re.I)
 CONTAINER = re.compile(r"(?:^|[\s_-])(?:article|content|entry|main|post|story)(?:$|[\s_-])", re.I)
 LAYOUT = re.compile(r"(?:^|[\s_-])(?:has|no|with|without)[_-]\w+", re.I)
+# Blogs note on a post what it is filed under and whether comments are open; that doesn't make it a menu.
+FILED = re.compile(r"(?:^|\s)(?:(?:category|tag|type|status|format)-\S+|(?:comments?|pings?)-(?:open|closed))(?=\s|$)", re.I)
 
 _TAG = re.compile(r"<(?:!--.*?(?:-->|$)|[!?][^>]*(?:>|$)|(/?)([a-zA-Z][^\s/>]*)"
-                  r"((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>)", re.S)
+                  r"((?>[^>\"']|\"[^\"]*\"|'[^']*'|[\"'])*)>)", re.S)
 _NAMING = re.compile(r"\b(class|id|role|hidden|aria-hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?", re.I)
 _SPACE = re.compile(r"\s+")
 
@@ -53,13 +56,14 @@ _SPACE = re.compile(r"\s+")
 class Node:
     """An element: children are nodes and strings in page order."""
 
-    __slots__ = ("tag", "names", "hidden", "parent", "children", "chars", "linked", "commas", "score")
+    __slots__ = ("tag", "names", "hidden", "parent", "children", "chars", "linked", "commas", "score", "headline")
 
     def __init__(self, tag: str, parent: Node | None, names: str = "", hidden: bool = False) -> None:
         self.tag, self.parent, self.names, self.hidden = tag, parent, names, hidden
         self.children: list = []
         self.chars = self.linked = self.commas = 0
         self.score = 0.0
+        self.headline = tag == "h1"
 
 
 def main_text(page: str | None) -> str:
@@ -82,9 +86,17 @@ def parse(page: str) -> Node:
     """The element tree, built leniently: unknown end tags are skipped, open elements end with
     the page or with an element around them."""
     root = at = Node("html", None)
-    end = 0
+    end, last = 0, page.rfind(">")
+    opened: Counter[str] = Counter()
+
+    def leave(node: Node, to: Node) -> Node:
+        while node is not to:
+            opened[node.tag] -= 1
+            node = node.parent
+        return to
+
     while True:
-        tag = _TAG.search(page, end)
+        tag = _TAG.search(page, end) if end <= last else None  # without another ">", no tag can follow
         text = page[end:tag.start() if tag else len(page)]
         if text:
             at.children.append(html.unescape(text))
@@ -95,16 +107,16 @@ def parse(page: str) -> Node:
         if not name:
             continue
         if tag[1]:
-            node = at
+            node = at if opened[name] else None
             while node is not None and node.tag != name:
                 node = node.parent if name in INLINE and node.tag in INLINE or name not in INLINE else None
             if node is not None and node.parent is not None:
-                at = node.parent
+                at = leave(at, node.parent)
             continue
         if name in ("html", "body"):
             continue
         if name not in INLINE:
-            at = _closed_before(name, at)
+            at = leave(at, _closed_before(name, at))
         names, hidden = _named(tag[3]) if tag[3] else ("", False)
         node = Node(name, at, names, hidden)
         at.children.append(node)
@@ -113,6 +125,7 @@ def parse(page: str) -> Node:
             node.children.append(page[end:stop.start() if stop else len(page)])
             end = stop.end() if stop else len(page)
         elif name not in VOID and not tag[3].endswith("/"):
+            opened[name] += 1
             at = node
 
 
@@ -138,7 +151,8 @@ def _named(attributes: str) -> tuple[str, bool]:
     return " ".join(names), hidden
 
 
-def _dropped(node: Node) -> bool:
+def _dropped(node: Node, article: set[Node]) -> bool:
+    """Whether an element is furniture. Names don't make it so if it is in ``article``."""
     if node.tag in DROPPED or node.hidden:
         return True
     if node.tag == "header":  # a page's header, not the headline of an article
@@ -146,7 +160,7 @@ def _dropped(node: Node) -> bool:
         while up is not None and up.tag not in ("article", "main") and not CONTAINER.search(up.names):
             up = up.parent
         return up is None
-    names = LAYOUT.sub(" ", node.names) if node.names else ""
+    names = LAYOUT.sub(" ", FILED.sub(" ", node.names)).strip() if node.names and node not in article else ""
     if not names or COMMENTS.search(names):
         return bool(names)
     if node.tag in ("article", "main"):
@@ -154,18 +168,33 @@ def _dropped(node: Node) -> bool:
     return bool(FURNITURE.search(names) or HEADER.search(names) and not ARTICLE.search(names))
 
 
+def _around_article(root: Node) -> set[Node]:
+    """Elements that hold a headline and most of the page's running text, whatever they are named."""
+    running: dict[Node, int] = {}
+    order = [n for n in _elements(root) if n.tag not in DROPPED]
+    for node in reversed(order):
+        if node.tag == "p":
+            running[node] = sum(len(c) for c in node.children if isinstance(c, str))
+        if node.parent is not None:
+            running[node.parent] = running.get(node.parent, 0) + running.get(node, 0)
+            node.parent.headline |= node.headline
+    return {n for n in order if n.headline and 2 * running.get(n, 0) > running.get(root, 0)}
+
+
 def _measure(root: Node) -> None:
     """Counts each element's characters, those in links, and commas; removes what is never article text."""
+    article = _around_article(root)
     stack: list[tuple[Node, int]] = [(root, 0)]
     order = []
     while stack:
         node, links = stack.pop()
         order.append((node, links))
-        node.children = [c for c in node.children if isinstance(c, str) or not _dropped(c)]
+        node.children = [c for c in node.children if isinstance(c, str) or not _dropped(c, article)]
         for child in node.children:
             if not isinstance(child, str):
                 stack.append((child, links + (child.tag == "a")))
     for node, links in reversed(order):
+        node.headline = node.tag == "h1" or any(c.headline for c in node.children if not isinstance(c, str))
         own = sum(len(c.strip()) for c in node.children if isinstance(c, str))
         node.chars += own
         node.linked += own if links else 0
@@ -207,10 +236,6 @@ def _score(root: Node) -> None:
             holder, share = holder.parent, share * 0.5
 
 
-def _has_headline(node: Node) -> bool:
-    return any(n.tag == "h1" for n in _elements(node))
-
-
 def _whole_article(best: Node) -> Node:
     """The element that holds the article around ``best``: the outermost article element, or else
     main, or else one named as content or just any, out to where the headline is."""
@@ -222,7 +247,7 @@ def _whole_article(best: Node) -> Node:
         if found := [n for n in around if n.tag == tag]:
             return found[-1]
     named = [n for n in around if CONTAINER.search(n.names)]
-    return next((n for n in [*named, *around] if _has_headline(n)), named[-1] if named else best)
+    return next((n for n in [*named, *around] if n.headline), named[-1] if named else best)
 
 
 def _with_siblings(best: Node) -> list[Node]:
@@ -233,7 +258,7 @@ def _with_siblings(best: Node) -> list[Node]:
     keep = []
     for i, sibling in enumerate(siblings):
         running = sibling.tag == "p" and sibling.chars > 80 and _link_share(sibling) < 0.25
-        title = _link_share(sibling) < 0.5 and _has_headline(sibling)
+        title = _link_share(sibling) < 0.5 and sibling.headline
         alike = sibling.score * (1 - _link_share(sibling)) >= max(10.0, 0.2 * best.score)
         if sibling is best or running or title or alike:
             keep.append(i)

@@ -98,7 +98,9 @@ _PLAIN = re.compile("[ \t-\r!-~\u00c0-\u012f\u0131-\u017f]*")
 # The vocabulary's own split of lower-cased text, for those characters.
 _TOKEN = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\u00df-\u00f6\u00f8-\u017f]+|[0-9]|"
                     "[^\\sa-z0-9\u00df-\u00f6\u00f8-\u017f]+")
-KEPT_TOKENS = 250_000
+KEPT_TOKENS = 50_000
+# Tells whether a tokenizer treats such characters as this module does.
+_SAMPLE = "It's the 1st A-B test, don't  they'll say: \u00c9t\u00e9 2,048?! snake_case\n\tEND..."
 
 
 @cache
@@ -106,13 +108,14 @@ def _encoder(tokenizer_file: str):
     """Text to token ids as little-endian unsigned 32-bit numbers, as the tokenizer gives them.
 
     A word has the same ids whatever surrounds it, so the ids of recent words are kept instead of
-    computed again: up to twice KEPT_TOKENS of them, some 100 MB.
+    computed again: up to twice KEPT_TOKENS of them, some 20 MB. Texts that hold one of the tokenizer's
+    control strings, and all texts of a tokenizer that splits words in another way, go to it whole.
     """
     from tokenizers import Tokenizer
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    tokenizer.encode_special_tokens = True
+    control = re.compile("|".join(re.escape(t.content.lower()) for t in tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
     merge = tokenizer.model.tokenize
     # Byte-level vocabularies write a byte as itself where it is visible, else from U+0100 on.
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -136,14 +139,18 @@ def _encoder(tokenizer_file: str):
             recent[token] = older.get(token) or merged(token)
         return b"".join([recent[token] for token in tokens])
 
+    def whole(text: str) -> bytes:
+        return packed(tokenizer.encode(text, add_special_tokens=False).ids)
+
     def encode(text: str) -> bytes:
+        if control.search(text.lower()):
+            return whole(text)
         if _PLAIN.fullmatch(text):
             return plain_ids(text)
         return b"".join(plain_ids(part.decode()) if _PLAIN.fullmatch(part.decode())
-                        else packed(tokenizer.encode(part.decode(), add_special_tokens=False).ids)
-                        for part in text.encode().split())
+                        else whole(part.decode()) for part in text.encode().split())
 
-    return encode
+    return encode if plain_ids(_SAMPLE) == whole(_SAMPLE) else whole
 
 
 def pack_lengths(lengths: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, int]:
