@@ -112,6 +112,46 @@ def rate_changes(quakes: DataFrame) -> DataFrame:
                     (F.col("num_quakes") / length).alias("monthly_rate")))
 
 
+# Forecasts look back with these weights per month; the first forgets nothing. Each starts with the trust beside it.
+MEMORIES, TRUST = np.array([1.0, 0.97, 0.9, 0.75]), np.array([0.85, 0.05, 0.05, 0.05])
+STEADY_MONTHS = 6.0  # the long-term rate counts as much as so many months
+FORECAST_MONTHS = 12
+
+
+def forecasts(counts: np.ndarray) -> list[float]:
+    """Expected quakes in each of a series' last 12 months, from the months before it.
+
+    Rates with a shorter and longer memory are mixed by how well each foretold the months so far, so a lasting
+    change of rate is followed and chance ups and downs aren't.
+    """
+    trust, quakes, months, out = np.log(TRUST), np.zeros(len(MEMORIES)), np.zeros(len(MEMORIES)), []
+    for month, count in enumerate(counts):
+        steady = (quakes[0] + 0.5) / max(months[0], 1)
+        rates = np.where(MEMORIES == 1, steady, (quakes + STEADY_MONTHS * steady) / (months + STEADY_MONTHS))
+        weights = np.exp(trust - trust.max())
+        if month >= len(counts) - FORECAST_MONTHS:
+            out.append(float(rates @ weights / weights.sum()))
+        trust = trust + count * np.log(rates) - rates
+        quakes, months = MEMORIES * (quakes + count), MEMORIES * (months + 1)
+    return out
+
+
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
+def _forecasts(counts: pd.Series) -> pd.Series:
+    return counts.map(forecasts)
+
+
+def region_forecasts(events: DataFrame) -> DataFrame:
+    """(region, month, num_quakes, expected_quakes) for the last year's months and every region with earlier quakes."""
+    month = month_number(F.col("event_time"))
+    used = events.where(event_millis(F.col("event_time")).isNotNull() & (F.col("mag") >= LEAST_MAG) & (F.col("mag") < float("inf"))
+                        & month.between(0, MONTHS - 1))
+    start = MONTHS - FORECAST_MONTHS
+    known = monthly_counts(used).where(F.exists(F.slice("counts", 1, start), lambda n: n > 0))
+    return (known.select("region", "counts", F.posexplode(_forecasts("counts")).alias("i", "expected_quakes"))
+            .select("region", month_name(F.col("i") + start).alias("month"), F.get("counts", F.col("i") + start).alias("num_quakes"), "expected_quakes"))
+
+
 # Magnitudes that are looked at, in tenths; the least number of quakes and the largest misfit of a fit.
 LOWEST, HIGHEST = -20, 100
 LEAST_FIT, MOST_MISFIT = 50, 0.05

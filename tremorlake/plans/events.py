@@ -57,3 +57,8 @@ def magnitude_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 def hazard_map_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strong independent quakes to expect at each place on the globe."""
     return seismicity.hazard_map(seismicity.independent_quakes(_with_mainshocks(spark, data_dir), least_mag=5.0))
+
+
+def region_forecast_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's forecast for every month of the last year, beside what came."""
+    return seismicity.region_forecasts(events.event_catalog(read_table(spark, data_dir, CATALOG)))

@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tremorlake import workspace
 
-from tremorlake.operators import lookup
+from tremorlake.operators import aliases, lookup
+from tremorlake.operators.alerts import region_names
+from tremorlake.operators.counters import split_messages
 from tremorlake.operators.serving import cells_to_rows, speed_cells_to_rows
 from tremorlake.plans.speed import live_counter_rows
-from tremorlake.sources.tables import REQUESTS, SERVING_SNAPSHOT, STORE_CELLS, read_table
+from tremorlake.operators.stats import region_year_stats
+from tremorlake.sources.tables import CATALOG, MESSAGES, REQUESTS, SERVING_SNAPSHOT, STORE_CELLS, read_table
 from tremorlake.streaming.speed_layer import open_counters
 
 
@@ -78,3 +82,14 @@ def stats_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
                                  lambda: speed_cells_to_rows(cells),
                                  materialize_to=workspace.fresh_dir(spark, "live-side"))
     return lookup.format_report(merged)
+
+
+def region_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog's name for every region name that it, the serving table, the live topic or a request uses."""
+    catalog = region_year_stats(read_table(spark, data_dir, CATALOG)).select(F.col("region").alias("name"), "num_quakes")
+    live = split_messages(read_table(spark, data_dir, MESSAGES)).where("accepted")
+    others = [region_names(_serving(spark, data_dir)), live, _requests(spark, data_dir)]
+    first, *rest = [t.select(F.col("region").alias("name")).distinct() for t in others]
+    for names in rest:
+        first = first.unionByName(names)
+    return aliases.official_names(catalog, first)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tremorlake import workspace
-from tremorlake.operators import alerts
+from tremorlake.operators import activity, alerts
 from tremorlake.operators import counters as counter_ops
 from tremorlake.operators.serving import speed_cells_to_rows
 from tremorlake.schemas import COUNTER_COLUMNS, MESSAGE_SCHEMA
@@ -88,3 +88,9 @@ def record_quake_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert for every live quake stronger than any on record for its region, each delivered once."""
     records = workspace.written(alerts.region_records(read_table(spark, data_dir, SERVING_SNAPSHOT)), "records")
     return delivered(alerts.record_alerts(messages_stream(spark, data_dir), records), workspace.fresh_dir(spark, "alerts"))
+
+
+def live_activity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's live quakes by the hour. Messages are delivered marked, late ones to a folder of their own."""
+    marked = delivered(activity.marked_messages(messages_stream(spark, data_dir)), workspace.fresh_dir(spark, "activity"), partition_by=["late"])
+    return activity.hourly_activity(marked)
