@@ -25,6 +25,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tremorlake.llm.words import free_memory
+
 WINDOW = 2048
 # Tokens packed together at a time; a task holds about this many in memory.
 BLOCK_TOKENS = 2_000_000
@@ -84,7 +86,7 @@ def packed_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
                     held = 0
             # Freed memory goes back to the machine before the next batch is read.
             batch = text = None
-            pa.default_memory_pool().release_unused()
+            free_memory()
         if names:
             yield flush()
 

@@ -7,6 +7,8 @@ no Python object is made per word. Hashes are 64 bits wide and equal in every pr
 
 from __future__ import annotations
 
+import ctypes
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -84,6 +86,15 @@ class Words:
     counts: np.ndarray
 
 
+def free_memory() -> None:
+    """Gives memory that is no longer used back to the machine, since Python workers live on between
+    tasks and would keep it. The C library's own pool is included where it can be told to."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None) if os.name == "posix" else None
+    if trim:
+        trim(0)
+
+
 def chunks(texts: pa.Array, lower: bool = False, max_bytes: int = CHUNK_BYTES) -> Iterator[Chunk]:
     """Cuts a string column into runs of whole texts of about ``max_bytes``; null is empty.
     ``lower`` turns A-Z into a-z."""
@@ -100,8 +111,7 @@ def chunks(texts: pa.Array, lower: bool = False, max_bytes: int = CHUNK_BYTES) -
         part = data[offsets[i]:offsets[j]]
         yield Chunk(i, LOWER[part] if lower else part, offsets[i:j + 1] - offsets[i])
         i = j
-    # Python workers live on between tasks; what earlier batches took goes back to the machine.
-    pa.default_memory_pool().release_unused()
+    free_memory()
 
 
 def find_words(chunk: Chunk, word_bytes: np.ndarray) -> Words:
