@@ -117,7 +117,7 @@ def _encoder(tokenizer_file: str):
 
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    control = re.compile("|".join(re.escape(t.content.lower()) for t in tokenizer.get_added_tokens_decoder().values()) or r"(?!)")
+    controls = [token.content.lower() for token in tokenizer.get_added_tokens_decoder().values()]
     merge = tokenizer.model.tokenize
     # Byte-level vocabularies write a byte as itself where it is visible, else from U+0100 on.
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -145,7 +145,8 @@ def _encoder(tokenizer_file: str):
         return packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
     def encode(text: str) -> bytes:
-        if control.search(text.lower()):
+        lowered = text.lower()
+        if any(control in lowered for control in controls):
             return whole(text)
         if _PLAIN.fullmatch(text):
             return plain_ids(text)
