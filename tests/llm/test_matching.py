@@ -53,6 +53,7 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     docs = spark.createDataFrame(rows, SCHEMA).withColumn("key", F.lit("clash")).withColumn("n", F.lit(1))
     for tile in (near_duplicates.TILE_DOCS, 20):  # the second splits the large group into tiles
         monkeypatch.setattr(near_duplicates, "TILE_DOCS", tile)
+        monkeypatch.setattr(near_duplicates, "LIST_DOCS", tile)
         got = near_duplicates.near_duplicates(docs, shingle_words=4).collect()
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == want
         assert all(r.kept == (r.doc_id == r.component_id) for r in got)
@@ -60,6 +61,18 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     assert kept.columns == docs.columns and kept.count() == len({g for _, g in want.values()})
 
 
+def test_documents_that_only_share_phrases_are_not_compared(spark):
+    # Made-up texts: every one is a row of ten phrases out of 60 with a word of its own between them.
+    rng = random.Random(5)
+    phrases = [" ".join(f"p{n}w{i}" for i in range(8)) for n in range(60)]
+    texts = [" ".join(f"{phrases[p]} own{i}x{p}" for p in rng.sample(range(60), 10)) for i in range(400)]
+    texts[7] = texts[3] + " end"
+    docs = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    classes = near_duplicates._sketched(docs, 5, 64).withColumnRenamed("id", "rep")
+    blocks = near_duplicates._blocks(classes, 80, 64)
+    assert {r["rep"] for r in blocks.collect()} == {3, 7}
+
+
 def test_near_duplicates_of_nothing_and_of_null_ids(spark):
     assert near_duplicates.near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
     got = near_duplicates.near_duplicates(spark.createDataFrame([(None, "a b"), (None, "a b"), (1, "a b")], SCHEMA)).collect()

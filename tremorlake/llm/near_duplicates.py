@@ -1,9 +1,10 @@
 """Near-duplicate documents by bottom-k sketches, verified on full shingle sets.
 
 One hash function ranks a document's word shingles, and its `k` smallest hashes are its sketch.
-Inverted lists over the sketches' rarest values bring together documents that can be similar;
-within such a block the sketch of two documents' union estimates their Jaccard similarity, and
-pairs whose estimate is high enough are compared on their full sets.
+Inverted lists over the sketches' rarest values bring together documents that can be similar, and
+only those whose sketches overlap enough are linked. Within a block of linked documents the sketch
+of two documents' union estimates their Jaccard similarity, and pairs whose estimate is high enough
+are compared on their full sets.
 
 What keeps this in bounds on a large corpus:
 
@@ -11,6 +12,8 @@ What keeps this in bounds on a large corpus:
 * Two sketches of similar documents share most of their values, so at least one shared value is
   among the rarest of each. Text that many documents repeat (licences, quoted passages) is never
   among the rarest values of a document with words of its own, so it joins nothing.
+* Documents that share a phrase but little else meet in a list and are told apart there, by 128
+  bytes of each. Full sets are only built for documents with a partner whose sketch is alike.
 * Pairs are never written out. Blocks of bounded size are compared inside tasks, which return at
   most one link per document. A large block is split by set size (similar sets have similar
   sizes) and then into tiles; every two tiles that can hold a similar pair meet in one task.
@@ -35,6 +38,8 @@ SKETCH_SIZE = 64
 # A tile holds about this many documents and shingles, which bounds a task's memory.
 TILE_DOCS = 1000
 TILE_SHINGLES = 1_500_000
+# A list with more documents than this is cut into tiles as well.
+LIST_DOCS = 500
 # Size of the bitmap that tells which documents are compared at all: 4 MB.
 MEMBER_BITS = 1 << 25
 
@@ -53,8 +58,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     sets = written(_sketched(docs, shingle_words, k), "sketches")
     classes = written(sets.where("n > 0 AND id IS NOT NULL").groupBy("key")
-                      .agg(F.min(F.struct("id", "n", "sketch")).alias("r"))
-                      .select("key", F.col("r.id").alias("rep"), "r.n", "r.sketch"), "classes")
+                      .agg(F.min(F.struct("id", "n", "sketch", "brief")).alias("r"))
+                      .select("key", F.col("r.id").alias("rep"), "r.n", "r.sketch", "r.brief"), "classes")
     blocks = _blocks(classes, percent, k)
     links = _verified_links(docs, blocks, shingle_words, percent, k)
     components = connected_components(links)
@@ -84,7 +89,8 @@ def _least_shared(percent: int, k: int) -> float:
 
 
 def _sketched(docs: DataFrame, shingle_words: int, k: int) -> DataFrame:
-    """Per row: id, set size n, digest of the whole set as key, and the k smallest hashes."""
+    """Per row: id, set size n, digest of the whole set as key, the k smallest hashes as its sketch,
+    and the last 16 bits of each of these in brief."""
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, doc, h in _shingled(batch.column(1), shingle_words):
@@ -93,14 +99,16 @@ def _sketched(docs: DataFrame, shingle_words: int, k: int) -> DataFrame:
                 keys = [blake2b(h[a:b].tobytes(), digest_size=16).digest() for a, b in zip(ends, ends[1:])]
                 low = np.arange(len(h)) - ends[doc] < k
                 lengths = np.minimum(sizes, k)
+                cuts = np.concatenate([[0], np.cumsum(lengths)])
+                brief = h[low].astype("<u2")
                 yield pa.record_batch({
                     "id": batch.column(0).slice(chunk.first, chunk.rows),
                     "n": pa.array(sizes, pa.int64()),
                     "key": pa.array(keys, pa.binary()),
                     "sketch": pa.ListArray.from_arrays(
-                        pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32()),
-                        pa.array(h[low].view(np.int64)))})
-    return docs.mapInArrow(sketch, "id long, n long, key binary, sketch array<long>")
+                        pa.array(cuts, pa.int32()), pa.array(h[low].view(np.int64))),
+                    "brief": pa.array([brief[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())})
+    return docs.mapInArrow(sketch, "id long, n long, key binary, sketch array<long>, brief binary")
 
 
 def _shingled(texts: pa.Array, shingle_words: int):
@@ -122,22 +130,97 @@ def _blocks(classes: DataFrame, percent: int, k: int) -> DataFrame:
               .agg(F.sort_array(F.collect_list(F.struct("df", "value"))).alias("values"))
               .withColumn("most", (F.size("values") - F.greatest(need, F.lit(1)) + 1).cast("int"))
               .where("most > 0")
-              .select("rep", F.explode(F.slice("values", F.lit(1), F.col("most"))).alias("v"))
-              .select("rep", F.col("v.value").alias("value")))
-    rarest = written(rarest, "postings")
-    hubs = rarest.groupBy("value").agg(F.min("rep").alias("hub"), F.count("*").alias("m")).where("m > 1")
-    groups = connected_components(rarest.join(hubs, "value").select(F.col("rep").alias("a"),
-                                                                    F.col("hub").alias("b")))
+              .select("rep", "n", F.explode(F.slice("values", F.lit(1), F.col("most"))).alias("v"))
+              .select("rep", "n", F.col("v.value").alias("value")))
+    groups = connected_components(_alike(written(rarest, "postings"), classes, percent, k))
     # The smallest node of a component is its centre and has no row of its own.
     members = groups.unionByName(groups.select(F.col("component").alias("node"), "component").distinct())
-    members = written(members.withColumnRenamed("node", "rep").join(classes.select("rep", "n"), "rep")
-                      .withColumn("band", F.floor(F.log("n") / math.log(101 / percent)).cast("int")), "members")
-    return _tiled(members)
+    members = written(members.withColumnRenamed("node", "rep").join(classes.select("rep", "n"), "rep"), "members")
+    return _tiled(members, F.greatest(F.count("*") / TILE_DOCS, F.sum("n") / TILE_SHINGLES), percent)
 
 
-def _tiled(members: DataFrame) -> DataFrame:
-    """Cuts groups over the size of a tile by set size and then evenly by hash."""
-    tiles = F.ceil(F.greatest(F.count("*") / TILE_DOCS, F.sum("n") / TILE_SHINGLES)).cast("int")
+def _alike(postings: DataFrame, classes: DataFrame, percent: int, k: int) -> DataFrame:
+    """(a, b): links that join the representatives of each inverted list whose sketches are alike.
+
+    ``postings`` holds (rep, n, value). Similar documents share many rare values, so of the lists
+    with the same members only one is looked at.
+    """
+    lists = (postings.groupBy("value").agg(F.count("*").alias("m"), F.bit_xor(F.xxhash64("rep")).alias("x"),
+                                           F.bit_xor(F.xxhash64("rep", F.lit(1))).alias("y"))
+             .where("m > 1").groupBy("m", "x", "y").agg(F.min("value").alias("value")))
+    members = written(postings.join(lists, "value").select(F.col("value").alias("component"), "rep", "n"), "lists")
+    tiles = _tiled(members, F.count("*") / LIST_DOCS, percent)
+    least = _least_shared(percent, k)
+
+    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _whole_blocks(batches):
+            ids = part["rep"].to_numpy()
+            sizes = part["n"].to_numpy()
+            briefs = np.full((len(ids), k), 1 << 16, dtype=np.uint32)  # fills up short sketches; never counted
+            for row, brief in enumerate(part["brief"].to_pylist()):
+                briefs[row, :len(brief) // 2] = np.frombuffer(brief, "<u2")
+            label = alike_groups(part["block"].to_numpy(), sizes, briefs, percent, least)
+            linked = np.flatnonzero(label != np.arange(len(ids)))
+            yield pa.record_batch({"a": ids[linked], "b": ids[label[linked]]})
+
+    return (tiles.select("rep", F.explode("blocks").alias("block")).select("rep", F.xxhash64("block").alias("block"))
+            .join(classes.select("rep", "n", "brief"), "rep").select("block", "rep", "n", "brief")
+            .repartition("block").sortWithinPartitions("block").mapInArrow(link, "a long, b long"))
+
+
+def _whole_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Regroups rows that are sorted by ``block`` so that no block is cut between two tables."""
+    held = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = pa.Table.from_batches([batch])
+        if held is not None:
+            rows = pa.concat_tables([held, rows])
+        block = rows["block"].to_numpy()
+        cut = int(np.searchsorted(block, block[-1]))
+        if cut:
+            yield rows.slice(0, cut)
+        held = rows.slice(cut)
+    if held is not None:
+        yield held
+
+
+def alike_groups(block: np.ndarray, sizes: np.ndarray, briefs: np.ndarray, percent: int, least: float) -> np.ndarray:
+    """Labels rows so that those joined by alike sketches within a block share a label, which is the
+    index of the first of them. Equal blocks lie together.
+
+    Sketches are alike if they share the part ``least`` of the smaller one and the set sizes allow
+    for ``percent``. Rows that are joined already aren't compared.
+    """
+    label = np.arange(len(block))
+    need = np.maximum(1, np.ceil(np.minimum(sizes, briefs.shape[1]) * least))
+    apart = 1
+    while True:
+        # Every row with the row so many places further on, as long as any block is that long.
+        first = np.flatnonzero(block[:-apart] == block[apart:])
+        if not len(first):
+            return label
+        small, large = np.minimum(sizes[first], sizes[first + apart]), np.maximum(sizes[first], sizes[first + apart])
+        first = first[(100 * small >= percent * large) & (label[first] != label[first + apart])]
+        for low in range(0, len(first), 4096):
+            i = first[low:low + 4096]
+            both = np.sort(np.concatenate([briefs[i], briefs[i + apart]], axis=1), axis=1)
+            shared = (both[:, 1:] == both[:, :-1]) & (both[:, 1:] < 1 << 16)
+            for a in i[shared.sum(axis=1) >= np.minimum(need[i], need[i + apart])]:
+                x, y = label[a], label[a + apart]
+                if x != y:
+                    start, end = np.searchsorted(block, block[a]), np.searchsorted(block, block[a], side="right")
+                    own = label[start:end]
+                    own[own == max(x, y)] = min(x, y)
+        apart += 1
+
+
+def _tiled(members: DataFrame, size: Column, percent: int) -> DataFrame:
+    """(rep, blocks): the groups of ``members`` (component, rep, n), with those whose ``size`` in tiles
+    is over one cut by set size and then evenly by hash."""
+    members = members.withColumn("band", F.floor(F.log("n") / math.log(101 / percent)).cast("int"))
+    tiles = F.ceil(size).cast("int")
     groups = members.groupBy("component").agg(tiles.alias("all_tiles"))
     bands = members.groupBy("component", "band").agg(tiles.alias("tiles"))
     small = (members.join(groups.where("all_tiles = 1"), "component")
