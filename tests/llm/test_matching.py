@@ -146,6 +146,18 @@ def test_rare_sources_are_judged_by_all_documents_of_their_language(spark):
     assert [kept[i] for i in (400, 401, 500, 501)] == [False, True, False, True]
 
 
+def test_one_more_document_hardly_moves_a_distance(spark):
+    rng = random.Random(9)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(400)], k=rng.randint(80, 300))) for _ in range(600)]
+    rows = [(i, t, "en", "web" if i < 400 else "other") for i, t in enumerate(texts)]
+    odd = (700, " ".join(f"{w}#" for w in texts[0].split()), "en", "other")
+    found = []
+    for last in (599, 600):  # the source has 199 or 200 documents besides the odd one
+        docs = spark.createDataFrame([*rows[:last], odd], SCHEMA + ", lang string, source string")
+        found.append(quality_rules.judged_documents(docs).where("doc_id = 700").first().distance)
+    assert abs(found[0] / found[1] - 1) < 0.1
+
+
 def test_url_rules_equal_plain_matching(spark):
     rules = ["allow org/", "block a.org/x/", "allow a.org/x/y", "block a.org/x/y/z", "block com/", "allow b.com/", "block org/x"]
     hosts = ["org", "a.org", "q.a.org", "ba.org", "B.com", "c.com", "a.net", "", "a.org.", "a..org"]

@@ -4,6 +4,8 @@ Counts over a document's whole text become a vector of five transformed statisti
 language and source, a robust centre and covariance are estimated from the three quarters of the
 documents that lie closest together (the minimum covariance determinant), so junk in the group
 doesn't widen what counts as normal. Documents too far away by Mahalanobis distance are rejected.
+The same is estimated for every language and for all documents, and the fewer documents a source
+has, the more its documents are judged by those.
 
 All of it is DataFrame expressions. The estimation passes read a slim written table of vectors,
 reduce it with partial aggregates, and keep one row of parameters per group.
@@ -20,8 +22,8 @@ from tremorlake.llm.tables import written
 
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-# Groups with fewer documents are judged by all documents of their language, or if these are too few, by all there are.
-LEAST_GROUP = 200
+# Group of this many documents whose own estimate counts half; it counts less the smaller a group is.
+HALF_TRUSTED = 200
 CORE_SHARE = 0.75
 STEPS = 3
 # Squared distance, in units where a normal group's median is that of five independent statistics.
@@ -72,7 +74,8 @@ def text_statistics(text: Column) -> Column:
     return _with(spaced, counts)
 
 
-_PLACE_BITS = 26
+# A row's array of words can't be longer: Spark holds a row in under 2 GB, at 16 bytes or more a word.
+_PLACE_BITS = 27
 
 
 def _repeated_words(words: Column) -> Column:
@@ -107,8 +110,9 @@ def judged_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     ``base_failed`` marks texts of under 50 words and those with over half of their words in
     repeated windows; they are never kept. All others are kept unless ``distance``, their squared
-    Mahalanobis distance from their group, is over ``cutoff``. A null language or source counts
-    as one of its own. If there are too few documents to estimate anything, all are kept. Columns
+    Mahalanobis distance, is over ``cutoff``. It is a weighted mean of the distances from their
+    language and source, from their language and from all documents. A null language or source
+    counts as one of its own. Repeated rows and rows that share an id are judged each for itself. Columns
     named in ``carried`` come along as a struct of that name.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
@@ -122,33 +126,37 @@ def judged_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                    .withColumn("base_failed", failed)
                    .withColumns({name: F.when(~F.col("base_failed"), make()) for name, (make, _) in STATISTICS.items()}),
                    "statistics")
-    groups = written(_group_names(rows), "groups")
-    members = written(_members(groups), "members")
-    shape = _robust_shapes(rows.where("NOT base_failed").join(members, ["lang", "source"]).select("group", *_X))
-    # One join of all rows with a written table of known size: Spark sends it to every task if it is
-    # small, and splits frequent sources otherwise.
-    parameters = written(groups.join(shape, "group", "left"), "parameters")
-    distance = F.when(~F.col("base_failed"), _distance() / F.col("scale"))
-    return (rows.join(parameters, ["lang", "source"]).withColumn("distance", distance)
+    vectors = written(rows.where("NOT base_failed").select(F.explode(F.array(*[g() for g in _GROUPS.values()])).alias("group"), *_X),
+                      "vectors")
+    # Written tables of known size: Spark sends them to every task if they are small, and splits
+    # frequent sources otherwise.
+    parameters = written(_parameters(rows, _robust_shapes(vectors)), "parameters")
+    distance = sum((F.col(f"w_{g}") * F.coalesce(_distance(f"{g}.") / F.col(f"{g}.scale"), F.lit(0.0)) for g in _GROUPS),
+                   F.lit(0.0))
+    return (rows.join(parameters, ["lang", "source"]).withColumn("distance", F.when(~F.col("base_failed"), distance))
             .select(F.col("id").alias(id_col), *counts, "base_failed", "distance", *(["carried"] if carried else []),
                     (~F.col("base_failed") & F.coalesce(F.col("distance") <= cutoff, F.lit(True))).alias("kept")))
 
 
-def _group_names(rows: DataFrame) -> DataFrame:
-    """(lang, source, group): the group that judges a language and source."""
-    sizes = rows.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n"))
-    small = F.col("n") < LEAST_GROUP
-    totals = sizes.groupBy("lang").agg(F.sum("n").alias("total"))
-    return sizes.join(totals, "lang").select(
-        "lang", "source", F.when(~small, F.to_json(F.array("lang", "source")))
-        .when(F.col("total") >= LEAST_GROUP, F.to_json(F.array("lang"))).otherwise("[]").alias("group"))
+# Names of the groups that judge a document, from the narrowest to the widest.
+_GROUPS = {"own": lambda: F.to_json(F.array("lang", "source")), "language": lambda: F.to_json(F.array("lang")),
+           "all": lambda: F.lit("[]")}
+
 
+def _parameters(rows: DataFrame, shapes: DataFrame) -> DataFrame:
+    """Per language and source: the shapes of its three groups as structs, and how much each counts."""
+    def trust(n: str) -> Column:
+        return F.pow(F.col(n), 2) / (F.pow(F.col(n), 2) + HALF_TRUSTED ** 2)
 
-def _members(groups: DataFrame) -> DataFrame:
-    """(lang, source, group): every group that judges anything, with all languages and sources it is estimated from."""
-    wider = F.array(F.to_json(F.array("lang", "source")), F.to_json(F.array("lang")), F.lit("[]"))
-    return (groups.select("lang", "source", F.explode(wider).alias("group"))
-            .join(groups.select("group").distinct(), "group", "left_semi").select("lang", "source", "group"))
+    sizes = rows.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("n"))
+    totals = sizes.groupBy("lang").agg(F.sum("n").alias("total"))
+    found = (sizes.join(totals, "lang").withColumn("w_own", trust("n"))
+             .withColumn("w_language", (1 - F.col("w_own")) * trust("total"))
+             .withColumn("w_all", 1 - F.col("w_own") - F.col("w_language")))
+    for name, group in _GROUPS.items():
+        shape = shapes.select(F.col("group").alias(f"g_{name}"), F.struct(*shapes.columns[1:]).alias(name))
+        found = found.withColumn(f"g_{name}", group()).join(shape, f"g_{name}", "left")
+    return found.select("lang", "source", *_GROUPS, *[f"w_{g}" for g in _GROUPS])
 
 
 def _robust_shapes(vectors: DataFrame) -> DataFrame:
@@ -167,7 +175,7 @@ def _robust_shapes(vectors: DataFrame) -> DataFrame:
     for _ in range(STEPS):
         shape = written(shape, "shapes")
         far = vectors.join(shape, "group").withColumn("d", _distance())
-        edge = far.groupBy("group").agg(F.percentile_approx("d", CORE_SHARE).alias("edge"))
+        edge = written(far.groupBy("group").agg(F.percentile_approx("d", CORE_SHARE).alias("edge")), "edges")
         core = far.join(edge, "group").where("d <= edge")
         moments = core.groupBy("group").agg(
             *[F.avg(x).alias(f"m_{x}") for x in _X],
@@ -190,10 +198,11 @@ def _factored(moments: DataFrame) -> DataFrame:
     return moments.select("group", *[f"m_{x}" for x in _X], *[f"l_{i}_{j}" for i, j in _PAIRS])
 
 
-def _distance() -> Column:
-    """Squared Mahalanobis distance, by solving the triangular system of the covariance factor."""
+def _distance(shape: str = "") -> Column:
+    """Squared Mahalanobis distance, by solving the triangular system of the covariance factor. ``shape``
+    is put before the names of the shape's columns."""
     solved: list[Column] = []
     for i, x in enumerate(_X):
-        rest = F.col(x) - F.col(f"m_{x}") - sum((F.col(f"l_{i}_{k}") * solved[k] for k in range(i)), F.lit(0.0))
-        solved.append(rest / F.col(f"l_{i}_{i}"))
+        rest = F.col(x) - F.col(f"{shape}m_{x}") - sum((F.col(f"{shape}l_{i}_{k}") * solved[k] for k in range(i)), F.lit(0.0))
+        solved.append(rest / F.col(f"{shape}l_{i}_{i}"))
     return sum((z * z for z in solved), F.lit(0.0))
