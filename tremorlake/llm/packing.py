@@ -53,6 +53,7 @@ def packed_documents(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = _encoder(tokenizer_file)
+        free_memory()  # what reading the vocabulary took
         end = np.array([end_id], dtype="<u4").tobytes()
         next_sequence = TaskContext.get().partitionId() << 40
         names: list = []
