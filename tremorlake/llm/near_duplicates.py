@@ -38,8 +38,8 @@ SKETCH_SIZE = 64
 # A tile holds about this many documents and shingles, which bounds a task's memory.
 TILE_DOCS = 1000
 TILE_SHINGLES = 1_500_000
-# A list with more documents than this is cut into tiles as well.
-LIST_DOCS = 500
+# A list with more documents than this is cut into tiles as well; a tile holds 256 bytes of each.
+LIST_DOCS = 8000
 # Size of the bitmap that tells which documents are compared at all: 4 MB.
 MEMBER_BITS = 1 << 25
 
