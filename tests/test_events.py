@@ -127,6 +127,15 @@ def test_aftershocks_at_poles_the_date_line_and_in_crowds(spark, most_pairs):
     assert found(aftershocks.with_mainshocks(quakes.limit(0))) == {}
 
 
+def test_quakes_are_entered_in_few_cells(spark):
+    quakes = spark.range(20_000).selectExpr(
+        "id AS n", "id * 15000000 AS ms", "asin(2 * rand(1) - 1) * 57.29 AS latitude", "360 * rand(2) - 180 AS longitude",
+        "round(3 - ln(1 - rand(3)) * 0.75, 1) AS mag")
+    grids = aftershocks._grids(9.0)
+    rows = aftershocks._looked_in(quakes, grids).count() + aftershocks._entered(quakes, grids).count()
+    assert rows < 8 * 20_000
+
+
 INDEPENDENT = "region string, event_time string, mag double, latitude double, longitude double"
 
 

@@ -3,8 +3,9 @@
 A quake is an aftershock if a larger one came before it, near enough and not too long ago; how near
 and how long depends on the larger one's magnitude (Gardner and Knopoff's windows). That is a join
 with a reach of its own for every row. Quakes are put in classes of magnitude, and each class gets a grid
-of cells in space and time about as wide as its reach. A possible mainshock is entered in all cells of its class
-that its window touches, and every quake looks in the one cell of each class that it lies in.
+of cells in space and time that fits its reach. A possible mainshock is entered in all cells of its class
+that its window touches, and every quake looks in the one cell of each class that it lies in. Small quakes
+are the most, and few lie in their short reach, so their cells are wider: most are entered once or twice.
 
 The events are numbered in the order in which mainshocks are preferred, so the best one is a plain
 maximum that Spark takes while it joins; pairs are never written or shuffled. Cells with so many
@@ -26,6 +27,12 @@ DEGREE_KM = math.pi * EARTH_KM / 180
 DAY_MS = 86_400_000
 # Pairs that one task compares for a cell before the cell is split.
 CELL_PAIRS = 50_000_000
+# Groups of cells whose pairs are counted together, to find those where a crowded cell can be.
+CELL_GROUPS = 1 << 17
+
+# Classes of magnitude by their largest one, with the size of a cell as a multiple of that quake's reach
+# in space and in time. A last class takes what is larger still, and its cells span the globe.
+CLASSES = ((4.0, 3.0, 3.0), (5.5, 2.0, 1.0), (10.0, 1.0, 0.5))
 
 # No distance on Earth and no time between two four-digit years is greater.
 _FARTHEST_KM, _LONGEST_DAYS = 20_100.0, 4e6
@@ -49,22 +56,22 @@ def distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> C
     return 2 * EARTH_KM * F.asin(F.least(F.sqrt(chord), F.lit(1.0)))
 
 
-def _classes() -> list[tuple[int, float, float]]:
-    """(largest magnitude, cell height in degrees, cell duration in ms); the last has no limit."""
-    out = []
-    for top in range(3, 11):
+def _classes(largest: float | None) -> list[tuple[float, float, float, float]]:
+    """(magnitude above which it begins, largest magnitude, cell height in degrees, cell duration in ms) of each
+    class that a catalog with this largest magnitude needs."""
+    out, above = [], -math.inf
+    for top, space, time in CLASSES:
         # Windows get a little shorter again at magnitude 6.5.
-        days = 10 ** (0.5409 * min(top, 6.5) - 0.547)
-        out.append((top, 10 ** (0.1238 * top + 0.983) / DEGREE_KM, max(days, 10 ** (0.032 * top + 2.7389) * (top > 6)) * DAY_MS))
-    return [*out, (11, 180.0, _LONGEST_DAYS * DAY_MS)]
-
+        days = max(10 ** (0.5409 * min(top, 6.5) - 0.547), 10 ** (0.032 * top + 2.7389) * (top >= 6.5))
+        out.append((above, top, space * 10 ** (0.1238 * top + 0.983) / DEGREE_KM, time * days * DAY_MS))
+        above = top
+    out.append((above, math.inf, 180.0, _LONGEST_DAYS * DAY_MS))
+    return [c for c in out if c[0] == -math.inf or largest is not None and c[0] < largest]
 
-def _grids() -> Column:
-    return F.array(*[F.struct(F.lit(c).alias("top"), F.lit(h).alias("height"), F.lit(d).alias("duration")) for c, h, d in _classes()])
 
-
-def _class(mag: Column) -> Column:
-    return F.greatest(F.lit(3.0), F.least(F.lit(11.0), F.ceil(mag).cast("double")))
+def _grids(largest: float | None) -> Column:
+    names = ("above", "top", "height", "duration")
+    return F.array(*[F.struct(*[F.lit(v).alias(n) for n, v in zip(names, c)]) for c in _classes(largest)])
 
 
 def _columns(band: Column, height: Column) -> Column:
@@ -77,20 +84,22 @@ def _column(lon: Column, columns: Column) -> Column:
     return F.floor((lon + 180) / 360 * columns)
 
 
-CELL = ("top", "band", "column", "period")
+def _cell() -> Column:
+    """One number for a cell. Should two cells share it, their quakes are compared in vain, no more."""
+    return F.xxhash64("top", "band", "column", "period").alias("cell")
 
 
-def _looked_in(events: DataFrame) -> DataFrame:
+def _looked_in(events: DataFrame, grids: Column) -> DataFrame:
     """Every event with the cell it lies in, for each class that can hold its mainshock."""
     band = F.floor((F.col("latitude") + 90) / F.col("height"))
-    return (events.select("*", F.inline(F.filter(_grids(), lambda g: g["top"] >= _class(F.col("mag")))))
+    return (events.select("*", F.inline(F.filter(grids, lambda g: g["top"] > F.col("mag"))))
             .withColumn("band", band).withColumn("columns", _columns(F.col("band"), F.col("height")))
-            .select("n", "ms", "latitude", "longitude", "mag", "top", "band",
-                    F.pmod(_column(F.col("longitude"), F.col("columns")), F.col("columns")).alias("column"),
-                    F.floor(F.col("ms") / F.col("duration")).alias("period")))
+            .withColumn("column", F.pmod(_column(F.col("longitude"), F.col("columns")), F.col("columns")))
+            .withColumn("period", F.floor(F.col("ms") / F.col("duration")))
+            .select("n", "ms", "latitude", "longitude", "mag", _cell()))
 
 
-def _entered(events: DataFrame) -> DataFrame:
+def _entered(events: DataFrame, grids: Column) -> DataFrame:
     """Every event as a possible mainshock, once in each cell that its window touches."""
     margin = 1e-6
     latitude, longitude = F.col("m_latitude"), F.col("m_longitude")
@@ -103,25 +112,41 @@ def _entered(events: DataFrame) -> DataFrame:
     last = F.least(last, first + F.col("columns") - 1)
     until = F.col("m_ms") + reach_days(F.col("m_mag")) * DAY_MS
     return (events.select(*[F.col(c).alias(f"m_{c}") for c in ("n", "ms", "latitude", "longitude", "mag")])
-            .select("*", F.inline(F.filter(_grids(), lambda g: g["top"] == _class(F.col("m_mag")))), degrees.alias("degrees"))
+            .select("*", F.inline(F.filter(grids, lambda g: (g["above"] < F.col("m_mag")) & (F.col("m_mag") <= g["top"]))), degrees.alias("degrees"))
             .withColumn("side", side)
             .withColumn("band", F.explode(F.sequence(band(latitude - F.col("degrees")), band(latitude + F.col("degrees")))))
             .withColumn("columns", _columns(F.col("band"), F.col("height")))
             .withColumn("column", F.explode(F.sequence(first, last)))
             .withColumn("column", F.pmod("column", "columns"))
             .withColumn("period", F.explode(F.sequence(F.floor(F.col("m_ms") / F.col("duration")), F.floor(until / F.col("duration")))))
-            .select("m_n", "m_ms", "m_latitude", "m_longitude", "m_mag", *CELL))
+            .select("m_n", "m_ms", "m_latitude", "m_longitude", "m_mag", _cell()))
+
+
+def _pairs(events: DataFrame, mains: DataFrame, key: Column) -> DataFrame:
+    """(key, events, mains): how many of both sides meet in each key."""
+    count = lambda side, name: side.groupBy(key.alias("key")).agg(F.count("*").alias(name))
+    return count(events, "events").join(count(mains, "mains"), "key")
 
 
 def _split(events: DataFrame, mains: DataFrame, most_pairs: int) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a ``part``: the events of a crowded cell are dealt into parts, and its possible
-    mainshocks entered in each."""
-    pairs = (events.groupBy(*CELL).agg(F.count("*").alias("events")).join(mains.groupBy(*CELL).agg(F.count("*").alias("mains")), list(CELL)))
-    parts = F.least(F.col("events"), F.ceil(F.col("events") * F.col("mains") / most_pairs))
-    crowded = workspace.written(pairs.select(*CELL, parts.cast("int").alias("parts")).where("parts > 1"), "crowded-cells")
-    events, mains = (side.join(crowded, list(CELL), "left").withColumn("parts", F.coalesce("parts", F.lit(1))) for side in (events, mains))
-    return (events.withColumn("part", F.pmod(F.xxhash64("n"), F.col("parts")).cast("int")).drop("parts"),
-            mains.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).drop("parts"))
+    """Both sides with the crowded cells split: a cell's events are dealt into parts, and its possible
+    mainshocks entered in each.
+
+    Pairs are counted by groups of cells first, which takes a short table from each task. Only in groups
+    with too many of them are cells counted one by one.
+    """
+    group = F.pmod("cell", F.lit(CELL_GROUPS)).cast("int")
+    full = workspace.written(_pairs(events, mains, group).where(F.col("events") * F.col("mains") > most_pairs).select("key"), "crowded-groups")
+    if full.isEmpty():
+        return events, mains
+    inside = [side.join(full, group == F.col("key"), "left_semi") for side in (events, mains)]
+    parts = F.least(F.col("events"), F.ceil(F.col("events") * F.col("mains") / most_pairs)).cast("int")
+    crowded = workspace.written(_pairs(*inside, F.col("cell")).select(F.col("key").alias("cell"), parts.alias("parts")).where("parts > 1"), "crowded-cells")
+    events, mains = (side.join(crowded, "cell", "left") for side in (events, mains))
+    part_of = lambda part: F.when(F.col("parts").isNull(), F.col("cell")).otherwise(F.xxhash64("cell", part))
+    return (events.withColumn("cell", part_of(F.pmod(F.xxhash64("n"), F.col("parts")).cast("int"))).drop("parts"),
+            mains.withColumn("part", F.explode(F.sequence(F.lit(0), F.coalesce("parts", F.lit(1)) - 1)))
+            .withColumn("cell", part_of(F.col("part"))).drop("parts", "part"))
 
 
 def with_mainshocks(events: DataFrame, most_pairs: int = CELL_PAIRS) -> DataFrame:
@@ -139,12 +164,13 @@ def with_mainshocks(events: DataFrame, most_pairs: int = CELL_PAIRS) -> DataFram
                 .repartitionByRange(*order).sortWithinPartitions(*order).withColumn("_n", F.monotonically_increasing_id()))
     numbered = workspace.written(numbered, "numbered-events")
     slim = numbered.where("_ms IS NOT NULL").select(F.col("_n").alias("n"), F.col("_ms").alias("ms"), "latitude", "longitude", "mag")
-    looking, mains = _split(_looked_in(slim), _entered(slim), most_pairs)
+    grids = _grids(slim.agg(F.max("mag")).first()[0])
+    looking, mains = _split(_looked_in(slim, grids), _entered(slim, grids), most_pairs)
     near = ((F.col("m_mag") > F.col("mag")) & (F.col("ms") > F.col("m_ms"))
             & (F.col("ms") - F.col("m_ms") <= reach_days(F.col("m_mag")) * DAY_MS)
             & (distance_km(F.col("latitude"), F.col("longitude"), F.col("m_latitude"), F.col("m_longitude")) <= reach_km(F.col("m_mag"))))
-    found = (looking.join(mains, [*CELL, "part"]).where(near).groupBy(F.col("n").alias("_n")).agg(F.max("m_n").alias("_main")))
+    found = (looking.join(mains, "cell").where(near).groupBy(F.col("n").alias("_n")).agg(F.max("m_n").alias("_main")))
     names = numbered.select(F.col("_n").alias("_main"), F.col("id").alias("mainshock_id"))
-    return (numbered.join(found, "_n", "left").join(names, "_main", "left")
+    return (numbered.join(found.join(names, "_main", "left"), "_n", "left")
             .withColumn("is_aftershock", F.when(F.col("_ms").isNotNull(), F.col("_main").isNotNull()))
             .select(*events.columns, "is_aftershock", "mainshock_id"))
