@@ -67,6 +67,55 @@ def test_network_probabilities_sum_to_one():
     assert np.exp(network.spelling).sum(1) == pytest.approx(1)
 
 
+def forks_passed(counts):
+    """(fork, side) from every leaf to the root, by joining the two rarest parts again and again."""
+    parts = sorted((size, i, [i]) for i, size in enumerate(counts))
+    passed = [[] for _ in counts]
+    for fork in range(len(counts) - 1):
+        for side in (0, 1):
+            for leaf in parts[side][2]:
+                passed[leaf].append((fork, side))
+        joined = (parts[0][0] + parts[1][0], len(counts) + fork, parts[0][2] + parts[1][2])
+        parts = sorted([*parts[2:], joined])
+    return passed
+
+
+@pytest.mark.parametrize("known", [5, 400])  # all forks are at the top of the tree; most are below it
+def test_training_and_likelihoods_equal_a_plain_calculation(known):
+    rng = np.random.default_rng(4)
+    counts = 2.0 ** np.arange(known + 2)[::-1] if known < 10 else rng.permutation(known + 2) + 1.0
+    network = lm_scoring.WindowNetwork.fresh(np.arange(known, dtype=np.uint64), counts[1:-1], int(counts[-1]) - 1)
+    forks = forks_passed([1.0, *counts[1:-1], counts[-1]])
+    size = network.size
+    context, target = rng.integers(0, size, (60, 4)), rng.integers(0, size, 60)
+    context[:40, 1] = 3  # one word that is read many times
+    old = network.weights.astype(float)
+    slopes, used, likelihood = np.zeros_like(old), np.zeros(len(old)), np.zeros(60)
+    for i in range(60):
+        places = old[2 * size - 1:-1]
+        units = np.tanh((old[context[i]] * places).sum(0) + old[-1])
+        units[-1] = 1
+        back = np.zeros_like(units)
+        for fork, side in forks[target[i]]:
+            chance = 1 / (1 + np.exp(-units @ old[size + fork]))
+            likelihood[i] += np.log(chance if side else 1 - chance)
+            slopes[size + fork] += (chance - side) * units
+            back += (chance - side) * old[size + fork]
+            used[size + fork] += 1
+        back *= 1 - units ** 2
+        for place, word in enumerate(context[i]):
+            slopes[word] += back * places[place]
+            slopes[2 * size - 1 + place] += back * old[word]
+            used[word] += 1
+        slopes[-1] += back
+    used[2 * size - 1:] = 1
+    assert network.log_probabilities(context, target) == pytest.approx(likelihood, abs=1e-4)
+    trainer = lm_scoring.Trainer(network)
+    trainer.step(context, target)
+    assert trainer.net.weights == pytest.approx(old - 0.2 * slopes / np.sqrt(1 + slopes ** 2), abs=1e-4)
+    assert trainer.seen.tolist() == used.tolist()
+
+
 def test_every_word_has_a_likelihood_of_its_own(spark):
     rng = random.Random(6)
     made_up = ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=9)) for _ in range(400)]

@@ -34,18 +34,27 @@ LEAF_SHARE = 1 / 64
 # Every text is trained on in one of the passes, at all of its positions; between passes the copies are averaged.
 PASSES = 2
 BATCH = 1024
+TOP = 64     # forks nearest the root that are decided for all positions at once
 BLOCK = 256  # weights are averaged in blocks of so many rows
+LONG = 12    # rows from which on a run is summed by itself
+ONES = np.ones(2 * SIDE * BATCH, np.float32)
 EDGE = 256   # stands for the start and the end of a spelled word
 
 
 @dataclass
 class WordTree:
-    """The forks between the root and each word id, and the side taken at each (0 or 1)."""
+    """The forks between the root and each word id, and the side taken at each (0 or 1).
 
-    first: np.ndarray  # where each id's forks begin in the next two
+    Forks are numbered from the rarest to the root. The last ones, the top of the tree, are passed by most
+    positions, so they are kept as a table of turns with a row for every way out of the top.
+    """
+
+    first: np.ndarray  # where each id's forks below the top begin in the next two
     forks: np.ndarray
     sides: np.ndarray
-    sizes: np.ndarray  # number of each id's forks
+    sizes: np.ndarray  # number of each id's forks below the top
+    exits: np.ndarray  # each id's way out of the top: its row in the next
+    turns: np.ndarray  # at each fork of the top: 1 for side 1, -1 for side 0, 0 where it isn't passed
     odds: np.ndarray   # log odds of side 1 at each fork, by the counts below it
 
     @classmethod
@@ -68,22 +77,32 @@ class WordTree:
                 pair.append(size)
             joined.append(sum(pair))
             odds[fork] = np.log(pair[1] / pair[0])
+        top = max(0, leaves - 1 - TOP)  # the first fork of the top
+        turns = np.zeros((leaves - 1 - top, 2, leaves - 1 - top), np.float32)
+        for fork in range(leaves - 2, top - 1, -1):
+            if fork < leaves - 2:  # the last fork is the root
+                turns[fork - top] = turns[up[leaves + fork] - top, side[leaves + fork]]
+            turns[fork - top, :, fork - top] = -1, 1
         owner, forks, sides = [], [], []
+        exits = np.zeros(leaves, np.int64)
         ids = at = np.arange(leaves)
         while len(at):
+            below = up[at] < top
+            out = ~below
+            exits[ids[out]] = 2 * (up[at][out] - top) + side[at][out]
+            ids, at = ids[below], at[below]
             owner.append(ids)
             forks.append(up[at])
             sides.append(side[at])
-            below = up[at] < leaves - 2  # the last fork is the root
-            ids, at = ids[below], leaves + up[at][below]
+            at = leaves + up[at]
         owner = np.concatenate(owner)
-        order, sizes = np.argsort(owner, kind="stable"), np.bincount(owner)
-        return cls(np.cumsum(sizes) - sizes, np.concatenate(forks)[order],
-                   np.concatenate(sides)[order].astype(np.float32), sizes, odds)
+        order, sizes = np.argsort(owner, kind="stable"), np.bincount(owner, minlength=leaves)
+        return cls(np.cumsum(sizes) - sizes, np.concatenate(forks)[order], np.concatenate(sides)[order].astype(np.float32),
+                   sizes, exits, turns.reshape(-1, turns.shape[-1]), odds)
 
     def paths(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[slice, slice, int]]]:
-        """Forks and sides of all ``ids`` in a row. These must be ordered by their number of forks; for each
-        number come the slice of ids that have it, that of their forks, and the number."""
+        """Forks below the top, and sides, of all ``ids`` in a row. These must be ordered by their number of forks;
+        for each number but 0 come the slice of ids that have it, that of their forks, and the number."""
         sizes = self.sizes.take(ids)
         begin = np.cumsum(sizes) - sizes
         at = np.arange(begin[-1] + sizes[-1]) + np.repeat(self.first.take(ids) - begin, sizes)
@@ -132,6 +151,11 @@ class WindowNetwork:
             ids[own] = at[own] + 1
         return ids
 
+    @property
+    def top(self) -> slice:
+        """Rows of weights of the forks at the top of the tree."""
+        return slice(2 * self.size - 1 - self.tree.turns.shape[1], 2 * self.size - 1)
+
     def hidden(self, around: np.ndarray) -> np.ndarray:
         """Hidden units for the vectors of neighbouring words (positions x places x HIDDEN)."""
         units = np.tanh(np.einsum("nph,ph->nh", around, self.weights[2 * self.size - 1:-1]) + self.weights[-1])
@@ -146,9 +170,14 @@ class WindowNetwork:
             part = order[low:low + 2048]
             forks, sides, runs = self.tree.paths(target.take(part))
             units = self.hidden(self.weights.take(context.take(part, axis=0), axis=0))
-            against = (1 - 2 * sides) * decisions(units, self.weights.take(self.size + forks, axis=0), runs)
-            costs = np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(against)))
-            result[part] = np.concatenate([-costs[at].reshape(-1, n).sum(1) for _, at, n in runs])
+            turns = self.tree.turns.take(self.tree.exits.take(target.take(part)), axis=0)
+            passed = np.flatnonzero(turns != 0)
+            against = -(turns * (units @ self.weights[self.top].T)).ravel().take(passed)
+            total = np.bincount(passed // turns.shape[1], costs(against), minlength=len(part))
+            below = costs((1 - 2 * sides) * decisions(units, self.weights.take(self.size + forks, axis=0), runs))
+            for who, at, n in runs:
+                total[who] += below[at].reshape(-1, n).sum(1)
+            result[part] = -total
         return result
 
     def word_log_probabilities(self, chunk: words.Chunk, found: words.Words, context: np.ndarray,
@@ -162,21 +191,28 @@ class WindowNetwork:
         return result
 
 
+def costs(against: np.ndarray) -> np.ndarray:
+    """Minus the log probability of each decision, from the log odds against it."""
+    return np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(against)))
+
+
 def decisions(units: np.ndarray, forks: np.ndarray, runs: list[tuple[slice, slice, int]]) -> np.ndarray:
-    """Log odds of side 1 at every fork of every position."""
-    return np.concatenate([np.matmul(forks[at].reshape(-1, n, HIDDEN), units[who, :, None]).ravel()
-                           for who, at, n in runs])
+    """Log odds of side 1 at every fork below the top, for every position."""
+    odds = np.empty(len(forks), np.float32)
+    for who, at, n in runs:
+        np.einsum("mnh,mh->mn", forks[at].reshape(-1, n, HIDDEN), units[who], out=odds[at].reshape(-1, n))
+    return odds
 
 
 def sums_of_runs(rows: np.ndarray, begin: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Sums of runs of rows. Much faster than ``np.add.reduceat`` where most runs are short."""
+    """Sums of runs of rows, longest run first. Much faster than ``np.add.reduceat`` where most runs are short."""
     total = rows.take(begin, axis=0)
-    short = sizes <= 6
-    for i in np.flatnonzero(~short).tolist():
-        total[i] = np.ones(sizes[i], np.float32) @ rows[begin[i]:begin[i] + sizes[i]]
-    for more in range(1, 6):
-        at = np.flatnonzero(short & (sizes > more))
-        total[at] += rows.take(begin[at] + more, axis=0)
+    long, *ends = np.searchsorted(-sizes, [-LONG, *range(-1, -LONG, -1)]).tolist()
+    for i, (low, size) in enumerate(zip(begin[:long].tolist(), sizes[:long].tolist())):
+        np.matmul(ONES[:size], rows[low:low + size], out=total[i])
+    for more, end in enumerate(ends, 1):
+        if end > long:
+            total[long:end] += rows.take(begin[long:end] + more, axis=0)
     return total
 
 
@@ -186,37 +222,73 @@ class Trainer:
     def __init__(self, network: WindowNetwork, rate: float = 0.2) -> None:
         self.net, self.rate = replace(network, weights=network.weights.copy()), rate
         self.sums = np.ones_like(network.weights)
-        self.seen = np.zeros(len(network.weights), np.float32)
+        self.weight_rows, self.sum_rows = whole_rows(self.net.weights), whole_rows(self.sums)
+        self.steps = 0
+        self.predicted, self.read = np.zeros(network.size, np.int64), np.zeros(network.size, np.int64)
+
+    @property
+    def seen(self) -> np.ndarray:
+        """How often each row of weights was used."""
+        tree, size = self.net.tree, self.net.size
+        seen = np.full(len(self.net.weights), self.steps, np.float32)
+        seen[:size] = self.read
+        owner = np.repeat(np.arange(size), tree.sizes)
+        seen[size:2 * size - 1] = np.bincount(tree.forks, self.predicted[owner], minlength=size - 1)
+        seen[self.net.top] = np.bincount(tree.exits, self.predicted, minlength=len(tree.turns)) @ np.abs(tree.turns)
+        return seen
 
     def step(self, context: np.ndarray, target: np.ndarray) -> None:
         net, weights = self.net, self.net.weights
+        self.steps += 1
+        np.add.at(self.predicted, target, 1)
+        np.add.at(self.read, context.ravel(), 1)
         order = np.argsort(net.tree.sizes.take(target), kind="stable")
         context, target = context.take(order, axis=0), target.take(order)
         forks, sides, runs = net.tree.paths(target)
         forks = forks + net.size
         around, places = weights.take(context, axis=0), weights[2 * net.size - 1:-1]
         units, rows = net.hidden(around), weights.take(forks, axis=0)
+        turns, top = net.tree.turns.take(net.tree.exits.take(target), axis=0), weights[net.top]
+        top_error = -turns / (1 + np.exp(turns * (units @ top.T)))
         error = 1 / (1 + np.exp(-decisions(units, rows, runs))) - sides
-        back = np.concatenate([np.matmul(error[at].reshape(-1, 1, n), rows[at].reshape(-1, n, HIDDEN))[:, 0]
-                               for _, at, n in runs]) * (1 - units ** 2)
+        back = top_error @ top
+        for who, at, n in runs:
+            back[who] += np.einsum("mn,mnh->mh", error[at].reshape(-1, n), rows[at].reshape(-1, n, HIDDEN))
+        back *= 1 - units ** 2
         owner = np.repeat(np.arange(len(target)), net.tree.sizes.take(target))
         shared = np.concatenate([np.einsum("nh,nph->ph", back, around), back.sum(0)[None]])
-        self._move(forks, lambda at: units.take(owner.take(at), axis=0) * error.take(at)[:, None])
+        self._move_runs(forks, lambda at: units.take(owner.take(at), axis=0) * error.take(at)[:, None])
         slopes = (back[:, None] * places).reshape(-1, HIDDEN)
-        self._move(context.ravel(), lambda at: slopes.take(at, axis=0))
-        self._move(np.arange(2 * net.size - 1, len(weights)), lambda at: shared[at])
+        self._move_runs(context.ravel(), lambda at: slopes.take(at, axis=0))
+        self._move(np.arange(net.top.start, net.top.stop), top_error.T @ units)
+        self._move(np.arange(2 * net.size - 1, len(weights)), shared)
 
-    def _move(self, rows: np.ndarray, slopes: Callable[[np.ndarray], np.ndarray]) -> None:
-        """Moves each of ``rows`` against the sum of its slopes."""
+    def _move_runs(self, rows: np.ndarray, slopes: Callable[[np.ndarray], np.ndarray]) -> None:
+        """Moves each of ``rows``, which may repeat, against the sum of its slopes."""
         order = np.argsort(rows)
         rows = rows.take(order)
-        begin = np.flatnonzero(np.diff(rows, prepend=-1))
-        sizes = np.diff(begin, append=len(order))
-        slope, rows = sums_of_runs(slopes(order), begin, sizes), rows.take(begin)
-        self.seen[rows] += sizes
-        sums = self.sums.take(rows, axis=0) + slope * slope
-        self.sums[rows] = sums
-        self.net.weights[rows] = self.net.weights.take(rows, axis=0) - self.rate * slope / np.sqrt(sums)
+        new = np.ones(len(rows) + 1, bool)
+        np.not_equal(rows[1:], rows[:-1], out=new[1:-1])
+        begin = np.flatnonzero(new)
+        begin, sizes = begin[:-1], begin[1:] - begin[:-1]
+        longest = np.argsort(-sizes)
+        begin, sizes = begin.take(longest), sizes.take(longest)
+        self._move(rows.take(begin), sums_of_runs(slopes(order), begin, sizes))
+
+    def _move(self, rows: np.ndarray, slope: np.ndarray) -> None:
+        """Moves each of ``rows``, which are distinct, against its slope, which is overwritten."""
+        change = self.sums.take(rows, axis=0)
+        change += slope * slope
+        self.sum_rows[rows] = whole_rows(change)
+        slope *= self.rate
+        slope /= np.sqrt(change, out=change)
+        np.subtract(self.net.weights.take(rows, axis=0), slope, out=slope)
+        self.weight_rows[rows] = whole_rows(slope)
+
+
+def whole_rows(rows: np.ndarray) -> np.ndarray:
+    """The same memory with each row as one item, which is copied faster than its numbers."""
+    return rows.view(np.dtype((np.void, rows.itemsize * rows.shape[1])))[:, 0]
 
 
 def word_bytes(chunk: words.Chunk, found: words.Words, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -323,13 +395,14 @@ def _training(network: WindowNetwork, number: int) -> Callable:
                 for low in range(0, len(picked), BATCH):
                     part = picked[low:low + BATCH]
                     trainer.step(context[part], target[part])
-        for low in range(0, len(trainer.seen), BLOCK):
-            slots = np.flatnonzero(trainer.seen[low:low + BLOCK])
+        seen = trainer.seen
+        for low in range(0, len(seen), BLOCK):
+            slots = np.flatnonzero(seen[low:low + BLOCK])
             if len(slots):
                 change = trainer.net.weights[low + slots] - network.weights[low + slots]
                 yield pa.RecordBatch.from_arrays([
                     pa.array([low // BLOCK], pa.int32()), pa.array([slots.astype(np.uint8).tobytes()]),
-                    pa.array([trainer.seen[low + slots].tobytes()]), pa.array([change.astype(np.float16).tobytes()])],
+                    pa.array([seen[low + slots].tobytes()]), pa.array([change.astype(np.float16).tobytes()])],
                     ["block", "slots", "seen", "change"])
     return train
 
