@@ -67,6 +67,20 @@ def test_network_probabilities_sum_to_one():
     assert np.exp(network.spelling).sum(1) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("known", [0, 1, 2, 3000])
+def test_words_are_found_by_their_hash(known):
+    rng = np.random.default_rng(5)
+    spread = rng.integers(0, 2 ** 64, known, np.uint64)
+    crowded = np.arange(known, dtype=np.uint64) * np.uint64(3)  # many with the same first bits
+    ends = np.array([0, 1, 2 ** 64 - 1], np.uint64)
+    for own in (spread, crowded):
+        own = np.unique(own)
+        network = lm_scoring.WindowNetwork.fresh(own)
+        asked = np.concatenate([own, own + np.uint64(1), ends, rng.integers(0, 2 ** 64, 500, np.uint64)])
+        place = {h: i + 1 for i, h in enumerate(own.tolist())}
+        assert network.word_ids(asked).tolist() == [place.get(h, len(own) + 1) for h in asked.tolist()]
+
+
 def forks_passed(counts):
     """(fork, side) from every leaf to the root, by joining the two rarest parts again and again."""
     parts = sorted((size, i, [i]) for i, size in enumerate(counts))

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -49,14 +50,17 @@ class WordTree:
     positions, so they are kept as a table of turns with a row for every way out of the top.
     """
 
-    first: np.ndarray  # where each id's forks below the top begin in the next two
-    forks: np.ndarray
-    sides: np.ndarray
+    first: np.ndarray  # where each id's forks below the top begin in the next
+    ways: np.ndarray   # twice the fork, plus the side taken there
     sizes: np.ndarray  # number of each id's forks below the top
     exits: np.ndarray  # each id's way out of the top: its row in the next
     turns: np.ndarray  # at each fork of the top: 1 for side 1, -1 for side 0, 0 where it isn't passed
     odds: np.ndarray   # log odds of side 1 at each fork, by the counts below it
 
+    def __post_init__(self) -> None:
+        self.passed = np.flatnonzero(self.turns)  # in the table of turns, read row by row
+        self.passes = np.count_nonzero(self.turns, axis=1)  # number of them in each row
+
     @classmethod
     def of(cls, counts: np.ndarray) -> WordTree:
         """The tree with the fewest forks per word, by joining the two rarest parts again and again."""
@@ -83,7 +87,7 @@ class WordTree:
             if fork < leaves - 2:  # the last fork is the root
                 turns[fork - top] = turns[up[leaves + fork] - top, side[leaves + fork]]
             turns[fork - top, :, fork - top] = -1, 1
-        owner, forks, sides = [], [], []
+        owner, ways = [], []
         exits = np.zeros(leaves, np.int64)
         ids = at = np.arange(leaves)
         while len(at):
@@ -92,24 +96,36 @@ class WordTree:
             exits[ids[out]] = 2 * (up[at][out] - top) + side[at][out]
             ids, at = ids[below], at[below]
             owner.append(ids)
-            forks.append(up[at])
-            sides.append(side[at])
+            ways.append(2 * up[at] + side[at])
             at = leaves + up[at]
         owner = np.concatenate(owner)
         order, sizes = np.argsort(owner, kind="stable"), np.bincount(owner, minlength=leaves)
-        return cls(np.cumsum(sizes) - sizes, np.concatenate(forks)[order], np.concatenate(sides)[order].astype(np.float32),
-                   sizes, exits, turns.reshape(-1, turns.shape[-1]), odds)
+        return cls(np.cumsum(sizes) - sizes, np.concatenate(ways)[order], sizes, exits, turns.reshape(-1, turns.shape[-1]),
+                   odds)
 
     def paths(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, list[tuple[slice, slice, int]]]:
         """Forks below the top, and sides, of all ``ids`` in a row. These must be ordered by their number of forks;
         for each number but 0 come the slice of ids that have it, that of their forks, and the number."""
         sizes = self.sizes.take(ids)
         begin = np.cumsum(sizes) - sizes
-        at = np.arange(begin[-1] + sizes[-1]) + np.repeat(self.first.take(ids) - begin, sizes)
+        ways = self.ways.take(places_of_runs(self.first.take(ids), sizes))
         low = np.flatnonzero(np.diff(sizes, prepend=0))
         runs = [(slice(i, j), slice(begin[i], begin[i] + (j - i) * sizes[i]), sizes[i])
                 for i, j in zip(low.tolist(), [*low[1:].tolist(), len(ids)])]
-        return self.forks.take(at), self.sides.take(at), runs
+        return ways >> 1, (ways & 1).astype(np.float32), runs
+
+    def top_paths(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Forks passed at the top, as places in a table of ``ids`` by forks of the top, and the turns taken there."""
+        exits = self.exits.take(ids)
+        sizes = self.passes.take(exits)
+        at = self.passed.take(places_of_runs((np.cumsum(self.passes) - self.passes).take(exits), sizes))
+        turns = self.turns.take(at)
+        at += np.repeat((np.arange(len(ids)) - exits) * self.turns.shape[1], sizes)
+        return at, turns
+
+    def ordered(self, ids: np.ndarray) -> np.ndarray:
+        """Where to find ``ids`` in the order that ``paths`` needs, equal ones together, since they pass the same forks."""
+        return sorted_order(self.sizes.take(ids) * len(self.sizes) + ids)[0]
 
 
 @dataclass
@@ -146,11 +162,27 @@ class WindowNetwork:
     def word_ids(self, hashes: np.ndarray) -> np.ndarray:
         ids = np.full(len(hashes), self.size - 1)
         if len(self.known):
-            at = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
-            own = self.known[at] == hashes
-            ids[own] = at[own] + 1
+            shift, begin = self.shelves
+            at = begin.take((hashes >> shift).view(np.int64))
+            behind = np.flatnonzero(self.known.take(at) < hashes)
+            for _ in range(3):
+                at[behind] += 1
+                np.minimum(at, len(self.known) - 1, out=at)
+                behind = behind[self.known.take(at.take(behind)) < hashes.take(behind)]
+            at[behind] = np.minimum(np.searchsorted(self.known, hashes.take(behind)), len(self.known) - 1)
+            own = np.flatnonzero(self.known.take(at) == hashes)
+            ids[own] = at.take(own) + 1
         return ids
 
+    @cached_property
+    def shelves(self) -> tuple[np.uint64, np.ndarray]:
+        """Where known hashes with the same first bits begin, and how far to shift a hash to get these bits. Hashes are
+        spread evenly, so a word is found there or a few places on."""
+        bits = len(self.known).bit_length() + 1
+        shift = np.uint64(64 - bits)
+        counts = np.bincount((self.known >> shift).view(np.int64), minlength=1 << bits)
+        return shift, np.minimum(np.cumsum(counts) - counts, len(self.known) - 1)
+
     @property
     def top(self) -> slice:
         """Rows of weights of the forks at the top of the tree."""
@@ -158,26 +190,31 @@ class WindowNetwork:
 
     def hidden(self, around: np.ndarray) -> np.ndarray:
         """Hidden units for the vectors of neighbouring words (positions x places x HIDDEN)."""
-        units = np.tanh(np.einsum("nph,ph->nh", around, self.weights[2 * self.size - 1:-1]) + self.weights[-1])
+        units = np.einsum("nph,ph->nh", around, self.weights[2 * self.size - 1:-1])
+        units += self.weights[-1]
+        # The hyperbolic tangent, by way of the faster exponential.
+        units *= -2
+        units = 2 * chances(units) - 1
         units[:, -1] = 1
         return units
 
     def log_probabilities(self, context: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Natural log of the probability of each target id between its neighbours."""
         result = np.empty(len(target), dtype=np.float64)
-        order = np.argsort(self.tree.sizes.take(target), kind="stable")
-        for low in range(0, len(target), 2048):
-            part = order[low:low + 2048]
-            forks, sides, runs = self.tree.paths(target.take(part))
-            units = self.hidden(self.weights.take(context.take(part, axis=0), axis=0))
-            turns = self.tree.turns.take(self.tree.exits.take(target.take(part)), axis=0)
-            passed = np.flatnonzero(turns != 0)
-            against = -(turns * (units @ self.weights[self.top].T)).ravel().take(passed)
-            total = np.bincount(passed // turns.shape[1], costs(against), minlength=len(part))
+        for low in range(0, len(target), 4096):
+            near, ids = context[low:low + 4096], target[low:low + 4096]
+            order = self.tree.ordered(ids)
+            ids = ids.take(order)
+            forks, sides, runs = self.tree.paths(ids)
+            # Neighbours are read in the order of the text, where each comes up again at once.
+            units = self.hidden(self.weights.take(near, axis=0)).take(order, axis=0)
+            passed, turns = self.tree.top_paths(ids)
+            odds = units @ self.weights[self.top].T
+            total = np.bincount(passed // odds.shape[1], costs(-turns * odds.take(passed)), minlength=len(ids))
             below = costs((1 - 2 * sides) * decisions(units, self.weights.take(self.size + forks, axis=0), runs))
             for who, at, n in runs:
                 total[who] += below[at].reshape(-1, n).sum(1)
-            result[part] = -total
+            result[low + order] = -total
         return result
 
     def word_log_probabilities(self, chunk: words.Chunk, found: words.Words, context: np.ndarray,
@@ -191,6 +228,29 @@ class WindowNetwork:
         return result
 
 
+def sorted_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Stable order of whole numbers, and the numbers in it. Each is sorted with its place, faster than by ``np.argsort``."""
+    bits = len(keys).bit_length()
+    both = keys << bits
+    both |= np.arange(len(keys))
+    both.sort()
+    return both & ((1 << bits) - 1), both >> bits
+
+
+def places_of_runs(first: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Places of runs of so many ``sizes`` that begin at ``first``, one run after another."""
+    at = np.repeat(first - (np.cumsum(sizes) - sizes), sizes)
+    at += np.arange(len(at))
+    return at
+
+
+def chances(against: np.ndarray) -> np.ndarray:
+    """Probabilities from the log odds against them, which are overwritten."""
+    np.exp(against, out=against)
+    against += 1
+    return np.reciprocal(against, out=against)
+
+
 def costs(against: np.ndarray) -> np.ndarray:
     """Minus the log probability of each decision, from the log odds against it."""
     return np.maximum(against, 0) + np.log(1 + np.exp(-np.abs(against)))
@@ -209,7 +269,7 @@ def sums_of_runs(rows: np.ndarray, begin: np.ndarray, sizes: np.ndarray) -> np.n
     total = rows.take(begin, axis=0)
     long, *ends = np.searchsorted(-sizes, [-LONG, *range(-1, -LONG, -1)]).tolist()
     for i, (low, size) in enumerate(zip(begin[:long].tolist(), sizes[:long].tolist())):
-        np.matmul(ONES[:size], rows[low:low + size], out=total[i])
+        np.dot(ONES[:size], rows[low:low + size], out=total[i])
     for more, end in enumerate(ends, 1):
         if end > long:
             total[long:end] += rows.take(begin[long:end] + more, axis=0)
@@ -233,7 +293,7 @@ class Trainer:
         seen = np.full(len(self.net.weights), self.steps, np.float32)
         seen[:size] = self.read
         owner = np.repeat(np.arange(size), tree.sizes)
-        seen[size:2 * size - 1] = np.bincount(tree.forks, self.predicted[owner], minlength=size - 1)
+        seen[size:2 * size - 1] = np.bincount(tree.ways >> 1, self.predicted[owner], minlength=size - 1)
         seen[self.net.top] = np.bincount(tree.exits, self.predicted, minlength=len(tree.turns)) @ np.abs(tree.turns)
         return seen
 
@@ -241,39 +301,48 @@ class Trainer:
         net, weights = self.net, self.net.weights
         self.steps += 1
         np.add.at(self.predicted, target, 1)
-        np.add.at(self.read, context.ravel(), 1)
-        order = np.argsort(net.tree.sizes.take(target), kind="stable")
+        order = net.tree.ordered(target)
         context, target = context.take(order, axis=0), target.take(order)
         forks, sides, runs = net.tree.paths(target)
-        forks = forks + net.size
+        forks += net.size
         around, places = weights.take(context, axis=0), weights[2 * net.size - 1:-1]
         units, rows = net.hidden(around), weights.take(forks, axis=0)
-        turns, top = net.tree.turns.take(net.tree.exits.take(target), axis=0), weights[net.top]
-        top_error = -turns / (1 + np.exp(turns * (units @ top.T)))
-        error = 1 / (1 + np.exp(-decisions(units, rows, runs))) - sides
+        passed, turns = net.tree.top_paths(target)
+        top = weights[net.top]
+        odds = units @ top.T
+        top_error = np.zeros_like(odds)
+        top_error.put(passed, -turns * chances(turns * odds.take(passed)))
+        error = chances(-decisions(units, rows, runs)) - sides
         back = top_error @ top
         for who, at, n in runs:
             back[who] += np.einsum("mn,mnh->mh", error[at].reshape(-1, n), rows[at].reshape(-1, n, HIDDEN))
         back *= 1 - units ** 2
         owner = np.repeat(np.arange(len(target)), net.tree.sizes.take(target))
-        shared = np.concatenate([np.einsum("nh,nph->ph", back, around), back.sum(0)[None]])
+        last = slice(net.top.start, len(weights))  # the top of the tree, places and the bias follow each other
+        shared = np.concatenate([top_error.T @ units, np.einsum("nh,nph->ph", back, around), back.sum(0)[None]])
         self._move_runs(forks, lambda at: units.take(owner.take(at), axis=0) * error.take(at)[:, None])
-        slopes = (back[:, None] * places).reshape(-1, HIDDEN)
-        self._move_runs(context.ravel(), lambda at: slopes.take(at, axis=0))
-        self._move(np.arange(net.top.start, net.top.stop), top_error.T @ units)
-        self._move(np.arange(2 * net.size - 1, len(weights)), shared)
-
-    def _move_runs(self, rows: np.ndarray, slopes: Callable[[np.ndarray], np.ndarray]) -> None:
-        """Moves each of ``rows``, which may repeat, against the sum of its slopes."""
-        order = np.argsort(rows)
-        rows = rows.take(order)
+        slopes = np.concatenate([back] * len(places), axis=1)
+        slopes *= places.ravel()
+        slopes = slopes.reshape(-1, HIDDEN)
+        read, times = self._move_runs(context.ravel(), lambda at: slopes.take(at, axis=0))
+        self.read[read] += times
+        self.sums[last] += shared * shared
+        weights[last] -= self.rate * shared / np.sqrt(self.sums[last])
+
+    def _move_runs(self, rows: np.ndarray, slopes: Callable[[np.ndarray], np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """Moves each of ``rows``, which may repeat, against the sum of its slopes. Returns the distinct rows and how
+        often each came."""
+        order, rows = sorted_order(rows)
         new = np.ones(len(rows) + 1, bool)
         np.not_equal(rows[1:], rows[:-1], out=new[1:-1])
         begin = np.flatnonzero(new)
         begin, sizes = begin[:-1], begin[1:] - begin[:-1]
-        longest = np.argsort(-sizes)
+        # Small numbers are sorted by their digits, which is faster.
+        longest = np.argsort(sizes.astype(np.min_scalar_type(len(order))), kind="stable")[::-1]
         begin, sizes = begin.take(longest), sizes.take(longest)
-        self._move(rows.take(begin), sums_of_runs(slopes(order), begin, sizes))
+        rows = rows.take(begin)
+        self._move(rows, sums_of_runs(slopes(order), begin, sizes))
+        return rows, sizes
 
     def _move(self, rows: np.ndarray, slope: np.ndarray) -> None:
         """Moves each of ``rows``, which are distinct, against its slope, which is overwritten."""
